@@ -35,15 +35,21 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str) -> DataFrame:
         """Scan a table (the session's current database is left alone)."""
         return self.spark.table(self.name(table))
 
+    def _refresh(self, table: str) -> None:
+        # A write issued through another session (a streaming micro-batch
+        # runs in its own) leaves this session's cached file listing stale.
+        self.spark.catalog.refreshTable(self.name(table))
+
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Replace a table's schema and rows, as for staging tables."""
         df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        self._refresh(table)
         return self.table(table)
 
     def create_if_absent(self, table: str, schema) -> None:
@@ -60,6 +66,7 @@ class Warehouse:
         """
         side = f"{table}__next_{uuid.uuid4().hex[:8]}"
         df.write.mode("overwrite").format("parquet").saveAsTable(self.name(side))
+        self._refresh(side)
         written = self.table(side)
         self.last_published_rows = written.count()
         if self.exists(table) and replace_schema:
@@ -69,14 +76,16 @@ class Warehouse:
         else:
             written.write.format("parquet").saveAsTable(self.name(table))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(side)}")
+        self._refresh(table)
         return self.table(table)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows by position in the target's column order."""
         if not self.exists(table):
             df.write.format("parquet").saveAsTable(self.name(table))
-            return
-        df.select(*self.table(table).columns).write.insertInto(self.name(table))
+        else:
+            df.select(*self.table(table).columns).write.insertInto(self.name(table))
+        self._refresh(table)
 
     def count(self, table: str) -> int:
         return self.table(table).count()
