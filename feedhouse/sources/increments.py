@@ -99,8 +99,7 @@ def scan_increments(spark: SparkSession, paths: list[str], entity: str) -> DataF
     columns = LANDING_COLUMNS[entity]
     try:
         heads = (
-            spark.read.option("wholetext", "true")
-            .text(paths)
+            spark.read.text(paths, wholetext=True)
             .select(
                 F.col("_metadata.file_path").alias("path"),
                 F.substring_index(F.regexp_replace(F.col("value"), "\r\n", "\n"), "\n", 1).alias("header"),
