@@ -12,7 +12,7 @@ lists) and proposes candidate pairs by locality-sensitive hashing on bands
 of the signature.
 
 Connected components and PageRank iterate DataFrame joins over the edge
-list, cutting lineage with a reliable checkpoint every few rounds.
+list, cutting lineage with a reliable checkpoint between groups of rounds.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 DELETED = "[deleted]"
 
-# Checkpoint every this many iterations of an iterative graph job.
-CHECKPOINT_EVERY = 4
+# PageRank iterations run as one job between lineage cuts.
+PAGERANK_STEPS_PER_JOB = 10
 
 
 def author_sets(posts: DataFrame) -> DataFrame:
@@ -169,19 +169,22 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 400) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 400) -> DataFrame:
     """Weighted PageRank over an undirected weighted edge list (a, b, w).
 
     rank(i) = (1 - d) / N + d * sum_j rank(j) * w(i, j) / W(j), W(j) being
     the total weight at j. Iterates until the largest change of a rank is
-    below ``tol`` times the uniform rank 1/N.
+    below ``tol`` times the uniform rank 1/N; the remaining error is then at
+    most d / (1 - d) times that step, under 4e-5 of the smallest possible
+    rank (1 - d) / N.
     """
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")
     )
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("total_w"), F.count(F.lit(1)).alias("degree"))
     flows = directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).checkpoint()
-    nodes = out_weight.select(F.col("src").alias("node"), "degree")
+    nodes = out_weight.select(F.col("src").alias("node"), "degree").checkpoint()
+    node_ids = nodes.select("node")
     n = nodes.count()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
 
@@ -193,15 +196,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rou
             .withColumnRenamed("dst", "node")
         )
         return (
-            r.select("node")
-            .join(contrib, "node", "left")
+            node_ids.join(contrib, "node", "left")
             .select("node", ((1 - damping) / n + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"))
         )
 
     # Several iterations run as one job; lineage is cut after each group.
-    for _ in range(0, max_rounds, CHECKPOINT_EVERY):
+    for _ in range(0, max_rounds, PAGERANK_STEPS_PER_JOB):
         r = ranks
-        for _ in range(CHECKPOINT_EVERY - 1):
+        for _ in range(PAGERANK_STEPS_PER_JOB - 1):
             r = step(r)
         before_last = r.checkpoint()
         new = step(before_last).checkpoint()

@@ -191,25 +191,37 @@ def load_post_fact_compat(wh: Warehouse, post_rows: DataFrame, comment_day: str
 def backfill_post_fact(wh: Warehouse, post_rows: DataFrame) -> LoadResult:
     """Load every UTC day that has post files, oldest first, one batch per day.
 
-    Each day is logged before the next starts, so a restart skips the days
-    already loaded and continues the keys from the largest existing one.
+    All unloaded files are staged and numbered in one pass, ordering by
+    stamp day first, so each day's keys continue from the previous day's
+    largest key exactly as day-by-day loads would. Each day is then appended
+    and its files logged before the next day starts; a restart re-stages
+    only the files not yet logged and continues from the largest key, which
+    gives the same rows and keys as an uninterrupted run.
     """
     seed = _max_seq_id(wh)
-    days = [
-        r[0]
-        for r in post_rows.select(S.timestamp_to_date(S.stamp_from_file_name("file_name")).alias("d"))
-        .where(F.col("d").isNotNull())
-        .distinct()
-        .orderBy("d")
-        .collect()
-    ]
+    day = S.timestamp_to_date(S.stamp_from_file_name("file_name"))
+    fresh = _unlogged(wh, post_rows.where(day.isNotNull()), "post_fact")
+    staged = wh.replace(STAGING["post_fact"], stage_posts(fresh).withColumn("_day", S.timestamp_to_date("stamp")))
+    ordered = staged.withColumn("_kind_rank", F.when(F.col("kind") == "submission", 0).otherwise(1))
+    keyed = wh.replace(
+        "stg_post_keyed",
+        dense_keys(ordered, ["_day", "_kind_rank", "stamp", "file_name"], "row_index", seed).select(
+            *POST_FACT_COLUMNS, "_day", "file_name"
+        ),
+    )
+    before = wh.count("post_fact") if wh.exists("post_fact") else 0
+    days = [r[0] for r in keyed.select("_day").distinct().orderBy("_day").collect()]
     files_loaded = 0
     for d in days:
-        files_loaded += load_post_fact(wh, post_rows, d).files_loaded
+        batch = keyed.where(F.col("_day") == F.lit(d))
+        wh.append("post_fact", batch.select(*POST_FACT_COLUMNS))
+        wh.log_files(batch, "post_fact")
+    files_loaded = staged.select("file_name").distinct().count()
+    rows_after = _check_count(wh, "post_fact", before + keyed.count())
     return LoadResult(
         target="post_fact",
         output=wh.table("post_fact").where(F.col("seq_id") > seed),
-        rows_after=wh.count("post_fact"),
+        rows_after=rows_after,
         files_loaded=files_loaded,
     )
 
