@@ -2,9 +2,9 @@
 
 Communities are linked by the authors they share. Exact overlap counts
 come from joining (community, author) pairs on author and counting pairs
-of communities; the join spreads a prolific author's pairs over many tasks
-through adaptive skew-join splitting, and pair counts are combined on the
-map side before their shuffle.
+of communities; a prolific author's rows are split over several tasks by
+an explicit salt, and pair counts are combined on the map side before
+their shuffle.
 
 For large inputs, :func:`similar_pairs_estimate` avoids exact pair counting:
 it builds MinHash signatures with plain ``min`` aggregates (no per-community
@@ -35,15 +35,36 @@ def author_sets(posts: DataFrame) -> DataFrame:
     )
 
 
-def author_overlap(posts: DataFrame, min_shared: int = 3) -> DataFrame:
+def author_overlap(posts: DataFrame, min_shared: int = 3, split: int = 2000) -> DataFrame:
     """Pairs a < b of communities sharing at least ``min_shared`` authors,
-    with shared, union size and exact Jaccard similarity."""
+    with shared, union size and exact Jaccard similarity.
+
+    Shared counts come from joining (community, author) pairs with
+    themselves on author. An author active in ``d`` communities yields
+    ``d * d`` joined rows; to keep a prolific author from landing in one
+    task, its left rows are split into ``ceil(d / split)`` parts by a hash of
+    the community, and its right rows are repeated once per part, so each
+    task handles at most ``split * d`` of that author's rows. Authors below
+    ``split`` communities are not split or repeated at all.
+    """
     pairs = author_sets(posts)
+    degree = pairs.groupBy("author").agg(F.count(F.lit(1)).alias("_d"))
+    parts = pairs.join(degree, "author").withColumn(
+        "_parts", F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(split))).cast("int")
+    )
+    a = parts.select(
+        F.col("subreddit_id").alias("community_a"),
+        "author",
+        F.pmod(F.xxhash64("subreddit_id"), F.col("_parts")).cast("int").alias("_part"),
+    )
+    b = parts.select(
+        F.col("subreddit_id").alias("community_b"),
+        "author",
+        F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"),
+    )
     sizes = pairs.groupBy("subreddit_id").agg(F.count(F.lit(1)).alias("n"))
-    a = pairs.select(F.col("subreddit_id").alias("community_a"), "author")
-    b = pairs.select(F.col("subreddit_id").alias("community_b"), "author")
     shared = (
-        a.join(b, "author")
+        a.join(b, ["author", "_part"])
         .where(F.col("community_a") < F.col("community_b"))
         .groupBy("community_a", "community_b")
         .agg(F.count(F.lit(1)).alias("shared"))
@@ -143,7 +164,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     label, so labels travel along paths in about logarithmic rounds. Each
     round is a join and an aggregate; the loop stops when no label changes.
     """
-    adj = _undirected(edges).distinct()
+    # The edge list is read every round: materialise it once.
+    adj = _undirected(edges).distinct().checkpoint()
     labels = adj.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "node")
     labels = labels.checkpoint()
     for i in range(max_rounds):
@@ -178,6 +200,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rou
     most d / (1 - d) times that step, under 4e-5 of the smallest possible
     rank (1 - d) / N.
     """
+    edges = edges.checkpoint()
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")
     )
