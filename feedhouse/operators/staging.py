@@ -5,9 +5,10 @@ them leniently (see :mod:`feedhouse.functions.scalars`), keeps the file name,
 row index and file stamp for lineage and ordering, and counts a file landed
 twice once: copies share ``(file_name, _c0)``.
 
-The de-duplication is a hash aggregate on ``(file_name, _c0)`` with
-map-side combining, so a redelivered file costs one partial-aggregation pass
-and never concentrates a file in one task.
+The de-duplication finds repeated keys with a hash aggregate over the two
+key columns only and de-duplicates just those rows (see
+:func:`distinct_rows`), so the full rows of the landing table are never
+shuffled for it.
 """
 
 from __future__ import annotations
@@ -24,8 +25,20 @@ ARRIVAL_ORDER = ["stamp", "file_name", "row_index"]
 
 
 def distinct_rows(landed: DataFrame) -> DataFrame:
-    """One row per ``(file_name, _c0)``; redelivered copies count once."""
-    return landed.dropDuplicates(ROW_KEY)
+    """One row per ``(file_name, _c0)``; redelivered copies count once.
+
+    Copies are rare and whole-file, so rows are not shuffled to find them:
+    a hash aggregate over the two narrow key columns finds the repeated
+    keys, rows with a key seen once pass through an anti join (broadcast
+    at run time when the repeated keys are few), and only repeated rows are
+    de-duplicated.
+    """
+    repeated_keys = (
+        landed.groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(*ROW_KEY)
+    )
+    single = landed.join(repeated_keys, ROW_KEY, "left_anti")
+    repeated = landed.join(repeated_keys, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
+    return single.unionByName(repeated)
 
 
 def _lineage(landed: DataFrame) -> list[Column]:
