@@ -160,9 +160,7 @@ def export_communities_keyed_json(spark: SparkSession, root: str) -> DataFrame:
 def _land(spark: SparkSession, root: str, entity: str, name: str) -> DataFrame:
     folder = fs.run_folder(spark, name)
     pages = read_table(spark, root, "listing_pages")
-    listings.quarantine_pages(pages.where(F.col("entity") == entity)).write.mode("overwrite").parquet(
-        f"{folder}/quarantine"
-    )
+    listings.quarantine_pages(pages.where(F.col("entity") == entity)).write.parquet(f"{folder}/quarantine")
     landing_entity = "post" if entity in ("submission", "comment") else entity
     increments.write_increments(listings.flatten(pages, entity), f"{folder}/increments", landing_entity)
     landed = increments.read_written_increments(spark, f"{folder}/increments", landing_entity)

@@ -77,7 +77,8 @@ def _load_dimension(
 ) -> LoadResult:
     staged = wh.replace(STAGING[target], stage_fn(_unlogged(wh, landed, target)))
     rejected = staged.where(F.col("id").isNull())
-    latest = latest_per_key(staged, [c for c in columns if c != "updated_date"])
+    # One row per incoming id; read twice by the merge, so written once.
+    latest = wh.replace(f"{STAGING[target]}_latest", latest_per_key(staged, [c for c in columns if c != "updated_date"]))
     merged = merge_dimension(wh.table(target), latest, as_of, columns)
     wh.publish(target, merged)
     rows_after = _check_count(wh, target, wh.last_published_rows)

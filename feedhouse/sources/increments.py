@@ -116,7 +116,10 @@ def scan_increments(spark: SparkSession, paths: list[str], entity: str) -> DataF
         names = ["_c0" if i == 0 and not n else n for i, n in enumerate(names)]
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(group["paths"])
-        df = df.select(F.col("_metadata.file_name").alias("file_name"), *[F.col(f"`{n}`") for n in names])
+        # An increment written by write_increments sits in a file_name=<name> folder.
+        nested = F.regexp_extract(F.col("_metadata.file_path"), r"file_name=([^/]+)/[^/]*$", 1)
+        name = F.when(nested != "", nested).otherwise(F.col("_metadata.file_name"))
+        df = df.select(name.alias("file_name"), *[F.col(f"`{n}`") for n in names])
         parts.append(df.select("file_name", "_c0", *[F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in columns]))
     if not parts:
         return spark.createDataFrame([], schema=_landing_struct(columns))
@@ -130,8 +133,11 @@ def _landing_struct(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in ["file_name", "_c0", *columns]])
 
 
-def day_glob(root: str, prefixes: list[str], day: str) -> list[str]:
+def day_glob(root: str, prefixes: list[str], day: str, nested: bool = False) -> list[str]:
     """Globs selecting one UTC day's increments of the given name prefixes,
-    e.g. ``day_glob(root, ['comments'], '2021-10-10')``."""
+    e.g. ``day_glob(root, ['comments'], '2021-10-10')``; ``nested`` selects
+    the ``file_name=<name>`` folders written by :func:`write_increments`."""
     stamp_day = day.replace("-", "_")
+    if nested:
+        return [f"{root}/file_name={p}_{stamp_day}-*/*.csv" for p in prefixes]
     return [f"{root}/{p}_{stamp_day}-*.csv" for p in prefixes]

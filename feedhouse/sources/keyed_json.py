@@ -35,8 +35,8 @@ def last_row_per_id(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def write_keyed_json(docs: DataFrame, path: str) -> None:
-    """Write one ``{id: doc}`` JSON object per line."""
-    docs.select(F.to_json(F.create_map(F.col("id"), F.col("doc"))).alias("value")).write.mode("overwrite").text(path)
+    """Write one ``{id: doc}`` JSON object per line to a new folder ``path``."""
+    docs.select(F.to_json(F.create_map(F.col("id"), F.col("doc"))).alias("value")).write.text(path)
 
 
 def read_keyed_json(spark: SparkSession, path: str) -> DataFrame:
