@@ -6,7 +6,8 @@ or fetched listing pages. Each stream keeps its progress in a checkpoint
 folder, so a file is read once across restarts, and each sink is written so
 that replaying a micro-batch after a failure does not repeat its effect:
 
-* fact appends skip files already in the load log;
+* fact appends skip files already in the load log, and record each
+  batch's key range before appending so a replay never appends twice;
 * dimension merges only apply a row newer (in arrival order) than the one
   already applied for its id;
 * landed pages and quarantined pages are written under the micro-batch id
@@ -79,6 +80,52 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 # --- post increments into the fact ---------------------------------------------------------
 
 
+def _max_key(wh: Warehouse) -> int:
+    return int(wh.table("post_fact").agg(F.max("seq_id")).first()[0] or 0)
+
+
+def append_post_batch(spark: SparkSession, wh: Warehouse, checkpoint: str, batch: DataFrame, batch_id: int) -> None:
+    """Append one micro-batch of landed post rows to ``post_fact`` exactly once.
+
+    Files the load log already lists for ``post_fact`` are dropped; the rest
+    are staged and numbered from the current largest key. The batch's key
+    seed and row count go to ``post_stream_batches`` before the rows are
+    appended, and the files are logged after. A replay of the same batch
+    finds its record: if the fact already reaches the recorded last key only
+    the logging is redone, otherwise the rows are appended with the recorded
+    seed.
+    """
+    wh.create_if_absent("load_log", LOAD_LOG_SCHEMA)
+    wh.create_if_absent(
+        "post_stream_batches",
+        spark.createDataFrame([], "checkpoint string, batch_id bigint, seed bigint, rows bigint").schema,
+    )
+    fresh = batch.join(wh.logged_files("post_fact"), "file_name", "left_anti")
+    staged = wh.replace("stg_post_stream", stage_posts(fresh))
+    n = staged.count()
+    if n == 0:
+        return
+    record = (
+        wh.table("post_stream_batches")
+        .where((F.col("checkpoint") == checkpoint) & (F.col("batch_id") == batch_id))
+        .select("seed", "rows")
+        .first()
+    )
+    if record is None:
+        seed = _max_key(wh)
+        wh.append(
+            "post_stream_batches",
+            spark.createDataFrame([(checkpoint, batch_id, seed, n)], wh.table("post_stream_batches").schema),
+        )
+    else:
+        seed = int(record["seed"])
+    if record is None or _max_key(wh) < seed + n:
+        ordered = staged.withColumn("_kind_rank", F.when(F.col("kind") == "submission", 0).otherwise(1))
+        rows = dense_keys(ordered, ["_kind_rank", "stamp", "file_name"], "row_index", seed)
+        wh.append("post_fact", rows.select(*POST_FACT_COLUMNS))
+    wh.log_files(staged, "post_fact")
+
+
 def stream_post_increments(
     spark: SparkSession,
     folder: str,
@@ -87,26 +134,12 @@ def stream_post_increments(
     opts: StreamOptions | None = None,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Append each landed post file to ``post_fact`` once, under new dense keys.
-
-    Per micro-batch: drop files the load log already lists for
-    ``post_fact`` (a redelivered file, or a replayed batch), stage the rest
-    (one row per ``(file_name, _c0)``), number them from the current largest
-    key, append, then log the files.
-    """
+    """Append each landed post file to ``post_fact`` once, under new dense keys
+    (see :func:`append_post_batch`)."""
     opts = opts or StreamOptions()
-    wh.create_if_absent("load_log", LOAD_LOG_SCHEMA)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.join(wh.logged_files("post_fact"), "file_name", "left_anti")
-        staged = wh.replace("stg_post_stream", stage_posts(fresh))
-        if staged.isEmpty():
-            return
-        seed = wh.table("post_fact").agg(F.max("seq_id")).first()[0] or 0
-        ordered = staged.withColumn("_kind_rank", F.when(F.col("kind") == "submission", 0).otherwise(1))
-        rows = dense_keys(ordered, ["_kind_rank", "stamp", "file_name"], "row_index", int(seed))
-        wh.append("post_fact", rows.select(*POST_FACT_COLUMNS))
-        wh.log_files(staged, "post_fact")
+        append_post_batch(spark, wh, checkpoint, batch, batch_id)
 
     stream = landing_stream(spark, folder, "post", opts)
     writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
@@ -281,6 +314,7 @@ __all__ = [
     "StreamOptions",
     "hourly_post_counts",
     "read_streamed_post_increments",
+    "append_post_batch",
     "stream_dedupe_post_rows",
     "stream_hourly_post_counts",
     "stream_post_increments",

@@ -76,3 +76,19 @@ def test_post_listings_stream(spark, odd, scratch):
     got = streams.read_streamed_post_increments(spark, f"{scratch}/out")
     want = jobs.land_submission_listings(spark, odd).unionByName(jobs.land_comment_listings(spark, odd))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.select(*got.columns).collect()), key=str)
+
+
+def test_replayed_post_batch_appends_once(spark, odd, scratch):
+    # A batch that appended its rows but failed before logging its files is
+    # replayed by the stream; the batch record makes the replay log only.
+    wh = Warehouse(spark, scratch, "t_stream_replay")
+    wh.replace("post_fact", read_table(spark, odd, "post_fact"))
+    src = arrivals(spark, odd, "post_rows", scratch, files=1)
+    streams.stream_post_increments(spark, src, wh, f"{scratch}/ck", streams.StreamOptions())
+    appended = wh.count("post_fact")
+    # forget the logging, as if the batch failed right after appending
+    wh.publish("load_log", wh.table("load_log").where(F.col("target") != "post_fact"))
+    batch = spark.read.parquet(src)
+    streams.append_post_batch(spark, wh, f"{scratch}/ck", batch, 0)
+    assert wh.count("post_fact") == appended
+    assert wh.logged_files("post_fact").count() == batch.select("file_name").distinct().count()
