@@ -31,6 +31,10 @@ from feedhouse.sources.warehouse import Warehouse
 
 WAREHOUSE_TABLES = ("user_dim", "community_dim", "post_fact", "load_log")
 
+# Run date and fact day of the landed window the jobs are run for.
+RUN_DATE = date(2021, 10, 31)
+FACT_DAY = date(2021, 10, 10)
+
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
     return stage_posts(read_table(spark, root, "post_rows"))
@@ -77,27 +81,27 @@ def stage_posts_job(spark: SparkSession, root: str) -> DataFrame:
 # --- loads -------------------------------------------------------------------------------
 
 
-def load_user_dimension(spark: SparkSession, root: str, as_of: date = loads.DEFAULT_AS_OF) -> DataFrame:
+def load_user_dimension(spark: SparkSession, root: str, as_of: date = RUN_DATE) -> DataFrame:
     wh = new_warehouse(spark, root, "load_user_dimension")
     return loads.load_user_dimension(wh, read_table(spark, root, "user_rows"), as_of).output
 
 
-def load_user_dimension_compat(spark: SparkSession, root: str, as_of: date = loads.DEFAULT_AS_OF) -> DataFrame:
+def load_user_dimension_compat(spark: SparkSession, root: str, as_of: date = RUN_DATE) -> DataFrame:
     wh = new_warehouse(spark, root, "load_user_dimension_compat", tables=("user_dim",))
     return loads.load_user_dimension_compat(wh, read_table(spark, root, "user_rows"), as_of).output
 
 
-def load_community_dimension(spark: SparkSession, root: str, as_of: date = loads.DEFAULT_AS_OF) -> DataFrame:
+def load_community_dimension(spark: SparkSession, root: str, as_of: date = RUN_DATE) -> DataFrame:
     wh = new_warehouse(spark, root, "load_community_dimension")
     return loads.load_community_dimension(wh, read_table(spark, root, "community_rows"), as_of).output
 
 
-def load_community_dimension_compat(spark: SparkSession, root: str, as_of: date = loads.DEFAULT_AS_OF) -> DataFrame:
+def load_community_dimension_compat(spark: SparkSession, root: str, as_of: date = RUN_DATE) -> DataFrame:
     wh = new_warehouse(spark, root, "load_community_dimension_compat", tables=("community_dim",))
     return loads.load_community_dimension_compat(wh, read_table(spark, root, "community_rows"), as_of).output
 
 
-def load_post_fact(spark: SparkSession, root: str, day: date = loads.DEFAULT_DAY) -> DataFrame:
+def load_post_fact(spark: SparkSession, root: str, day: date = FACT_DAY) -> DataFrame:
     wh = new_warehouse(spark, root, "load_post_fact")
     return loads.load_post_fact(wh, read_table(spark, root, "post_rows"), day).output
 
@@ -123,7 +127,7 @@ def load_author_dimension_compat(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nightly_warehouse_run(
-    spark: SparkSession, root: str, as_of: date = loads.DEFAULT_AS_OF, day: date = loads.DEFAULT_DAY
+    spark: SparkSession, root: str, as_of: date = RUN_DATE, day: date = FACT_DAY
 ) -> DataFrame:
     wh = new_warehouse(spark, root, "nightly_warehouse_run")
     results = loads.nightly_warehouse_run(

@@ -12,7 +12,7 @@ their known defects, for side-by-side validation.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +38,8 @@ from feedhouse.schemas import (
 )
 from feedhouse.sources.warehouse import Warehouse
 
-DEFAULT_AS_OF = date(2021, 10, 31)
-DEFAULT_DAY = date(2021, 10, 10)
+def _today() -> date:
+    return datetime.now(timezone.utc).date()
 
 # Names of staging tables per load.
 STAGING = {"user_dim": "stg_user", "community_dim": "stg_community", "post_fact": "stg_post", "author": "stg_author"}
@@ -73,8 +73,9 @@ def _unlogged(wh: Warehouse, landed: DataFrame, target: str) -> DataFrame:
 
 
 def _load_dimension(
-    wh: Warehouse, landed: DataFrame, target: str, stage_fn, columns: list[str], as_of: date
+    wh: Warehouse, landed: DataFrame, target: str, stage_fn, columns: list[str], as_of: date | None
 ) -> LoadResult:
+    as_of = as_of or _today()
     staged = wh.replace(STAGING[target], stage_fn(_unlogged(wh, landed, target)))
     rejected = staged.where(F.col("id").isNull())
     # One row per incoming id; read twice by the merge, so written once.
@@ -95,7 +96,7 @@ def _load_dimension(
     )
 
 
-def load_user_dimension(wh: Warehouse, user_rows: DataFrame, as_of: date = DEFAULT_AS_OF) -> LoadResult:
+def load_user_dimension(wh: Warehouse, user_rows: DataFrame, as_of: date | None = None) -> LoadResult:
     """Merge unloaded user increments into ``user_dim``.
 
     Matched ids take their latest increment row stamped ``as_of``, new ids
@@ -105,14 +106,15 @@ def load_user_dimension(wh: Warehouse, user_rows: DataFrame, as_of: date = DEFAU
     return _load_dimension(wh, user_rows, "user_dim", stage_users, USER_DIM_COLUMNS, as_of)
 
 
-def load_community_dimension(wh: Warehouse, community_rows: DataFrame, as_of: date = DEFAULT_AS_OF) -> LoadResult:
+def load_community_dimension(wh: Warehouse, community_rows: DataFrame, as_of: date | None = None) -> LoadResult:
     """Merge unloaded community increments (both feeds) into ``community_dim``."""
     return _load_dimension(wh, community_rows, "community_dim", stage_communities, COMMUNITY_DIM_COLUMNS, as_of)
 
 
 def _load_dimension_compat(
-    wh: Warehouse, landed: DataFrame, target: str, conform_fn, columns: list[str], as_of: date
+    wh: Warehouse, landed: DataFrame, target: str, conform_fn, columns: list[str], as_of: date | None
 ) -> LoadResult:
+    as_of = as_of or _today()
     staged = wh.replace(STAGING[target], conform_fn(landed, compat=True))
     merged = merge_dimension_compat(wh.table(target), staged, as_of, columns)
     # The historical dimension holds counts and days as text.
@@ -120,14 +122,14 @@ def _load_dimension_compat(
     return LoadResult(target=target, output=out, rows_after=wh.last_published_rows)
 
 
-def load_user_dimension_compat(wh: Warehouse, user_rows: DataFrame, as_of: date = DEFAULT_AS_OF) -> LoadResult:
+def load_user_dimension_compat(wh: Warehouse, user_rows: DataFrame, as_of: date | None = None) -> LoadResult:
     """The historical user merge over every landed row (copies included,
     load log ignored); ``user_dim`` is overwritten with its text-typed result."""
     return _load_dimension_compat(wh, user_rows, "user_dim", conform_users, USER_DIM_COLUMNS, as_of)
 
 
 def load_community_dimension_compat(
-    wh: Warehouse, community_rows: DataFrame, as_of: date = DEFAULT_AS_OF
+    wh: Warehouse, community_rows: DataFrame, as_of: date | None = None
 ) -> LoadResult:
     """The historical community merge, which read only new-feed files."""
     new_feed = community_rows.where(F.col("file_name").startswith("new_subreddits"))
@@ -150,13 +152,15 @@ def _number_posts(staged: DataFrame, seed: int) -> DataFrame:
     return keyed.withColumn("created_date", S.timestamp_to_date("created_ts")) if "created_ts" in keyed.columns else keyed
 
 
-def load_post_fact(wh: Warehouse, post_rows: DataFrame, day: date = DEFAULT_DAY) -> LoadResult:
+def load_post_fact(wh: Warehouse, post_rows: DataFrame, day: date | None = None) -> LoadResult:
     """Append one UTC day's unloaded submission and comment files to ``post_fact``.
 
     Keys continue from the largest existing ``seq_id``, numbering
     submissions before comments, then by stamp, file name and row index.
-    Identical rows in different files stay separate observations.
+    Identical rows in different files stay separate observations. ``day``
+    defaults to today (UTC).
     """
+    day = day or _today()
     on_day = post_rows.where(S.timestamp_to_date(S.stamp_from_file_name("file_name")) == F.lit(day))
     staged = wh.replace(STAGING["post_fact"], stage_posts(_unlogged(wh, on_day, "post_fact")))
     seed = _max_seq_id(wh)
@@ -275,11 +279,13 @@ def author_rows_compat(user_dim: DataFrame, community_dim: DataFrame) -> DataFra
 
 
 def load_author_dimension_compat(wh: Warehouse) -> LoadResult:
-    """The historical author load: stage every dimension row and append it."""
+    """The historical author load: stage every dimension row and append it
+    to ``author`` by position, on every run."""
     staged = wh.replace(STAGING["author"], author_rows_compat(wh.table("user_dim"), wh.table("community_dim")))
-    wh.create_if_absent("author_compat", staged.schema)
-    wh.append("author_compat", staged)
-    return LoadResult(target="author", output=staged, rows_after=wh.count("author_compat"))
+    wh.create_if_absent("author", AUTHOR_SCHEMA)
+    # The historical table kept the day as text; the typed table stores a date.
+    wh.append("author", staged.withColumn("created_date", F.col("created_date").cast("date")))
+    return LoadResult(target="author", output=staged, rows_after=wh.count("author"))
 
 
 # --- nightly run -------------------------------------------------------------------------
@@ -290,8 +296,8 @@ def nightly_warehouse_run(
     user_rows: DataFrame,
     community_rows: DataFrame,
     post_rows: DataFrame,
-    as_of: date = DEFAULT_AS_OF,
-    day: date = DEFAULT_DAY,
+    as_of: date | None = None,
+    day: date | None = None,
 ) -> list[LoadResult]:
     """Run the user, community, post and author loads in dependency order.
 

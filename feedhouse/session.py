@@ -42,3 +42,29 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def run_database(name: str) -> str:
     """A catalog database name unique to one run."""
     return f"fh_{name}_{uuid.uuid4().hex[:8]}"
+
+
+# Settings for large runs: adaptive execution re-plans joins and partition
+# counts from measured sizes and splits skewed join partitions; the RocksDB
+# state store keeps large streaming state off the JVM heap.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def apply_scale_settings(spark: SparkSession, settings: dict[str, str] | None = None) -> dict[str, str]:
+    """Set :data:`SCALE_SETTINGS` (or ``settings``) on the session, as an
+    opt-in for large runs; returns the previous values so they can be put
+    back."""
+    previous = {}
+    for key, value in (settings or SCALE_SETTINGS).items():
+        previous[key] = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+    return previous

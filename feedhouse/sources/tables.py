@@ -15,3 +15,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def landing_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The three landing tables by name."""
     return {name: read_table(spark, root, name) for name in LANDING_TABLES}
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Expose DataFrames to SQL text as temporary views named by their keys."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
