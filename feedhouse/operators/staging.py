@@ -5,10 +5,9 @@ them leniently (see :mod:`feedhouse.functions.scalars`), keeps the file name,
 row index and file stamp for lineage and ordering, and counts a file landed
 twice once: copies share ``(file_name, _c0)``.
 
-The de-duplication finds repeated keys with a hash aggregate over the two
-key columns only and de-duplicates just those rows (see
-:func:`distinct_rows`), so the full rows of the landing table are never
-shuffled for it.
+The de-duplication finds repeated row keys through a 64-bit hash of the key
+and de-duplicates just those rows (see :func:`distinct_rows`), so the full
+rows of the landing table are never shuffled for it.
 """
 
 from __future__ import annotations
@@ -27,18 +26,26 @@ ARRIVAL_ORDER = ["stamp", "file_name", "row_index"]
 def distinct_rows(landed: DataFrame) -> DataFrame:
     """One row per ``(file_name, _c0)``; redelivered copies count once.
 
-    Copies are rare and whole-file, so rows are not shuffled to find them:
-    a hash aggregate over the two narrow key columns finds the repeated
-    keys, rows with a key seen once pass through an anti join (broadcast
-    at run time when the repeated keys are few), and only repeated rows are
-    de-duplicated.
+    Copies are rare and whole-file, so full rows are not shuffled to find
+    them: a hash aggregate over a 64-bit hash of the row key finds the
+    hashes seen more than once, rows whose hash is seen once pass through an
+    anti join (broadcast at run time when the repeated hashes are few), and
+    only the remaining rows are de-duplicated on the exact key. A hash
+    collision merely sends two distinct rows down the exact path, so the
+    result is exact.
     """
-    repeated_keys = (
-        landed.groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(*ROW_KEY)
+    key_hash = F.xxhash64(*ROW_KEY).alias("_row_hash")
+    repeated = (
+        landed.select(key_hash)
+        .groupBy("_row_hash")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .select("_row_hash")
     )
-    single = landed.join(repeated_keys, ROW_KEY, "left_anti")
-    repeated = landed.join(repeated_keys, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
-    return single.unionByName(repeated)
+    hashed = landed.withColumn("_row_hash", F.xxhash64(*ROW_KEY))
+    single = hashed.join(repeated, "_row_hash", "left_anti").drop("_row_hash")
+    copies = hashed.join(repeated, "_row_hash", "left_semi").drop("_row_hash").dropDuplicates(ROW_KEY)
+    return single.unionByName(copies)
 
 
 def _lineage(landed: DataFrame) -> list[Column]:
