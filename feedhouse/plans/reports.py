@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions import scalars as S
+from feedhouse.operators.joins import join_small
 from feedhouse.operators.ordered import previous_value, running_total
 from feedhouse.operators.staging import arrival_key
 
@@ -197,7 +198,7 @@ def account_age_at_post(posts: DataFrame, user_dim: DataFrame) -> DataFrame:
         .otherwise("1825+")
     )
     return (
-        per_day.join(accounts, per_day.author == accounts.user_name, "inner")
+        join_small(per_day, accounts, per_day.author == accounts.user_name, "inner")
         .withColumn("band", band)
         .groupBy("band")
         .agg(F.sum("n").cast("bigint").alias("posts"), F.count_distinct("author").alias("authors"))
@@ -674,8 +675,10 @@ def post_fact_star_view(post_fact: DataFrame, community_dim: DataFrame, user_dim
     ``author = user_dim.user_name``. A key with several dimension rows uses
     the latest updated one (NULL oldest), then the smallest community name
     and type, or the earliest user creation day. Each dimension is reduced to
-    one row per key before the join, so the join never multiplies facts;
-    Spark's adaptive execution splits a hot author's partition.
+    one row per key before the join, so the join never multiplies facts,
+    and is broadcast when its measured size allows (see
+    :func:`feedhouse.operators.joins.join_small`); otherwise adaptive
+    execution splits a hot author's partition.
     """
     cw = Window.partitionBy("id_name").orderBy(
         F.col("updated_date").desc_nulls_last(),
@@ -701,9 +704,9 @@ def post_fact_star_view(post_fact: DataFrame, community_dim: DataFrame, user_dim
         .where(F.col("_r") == 1)
         .select(F.col("user_name").alias("_uname"), F.col("created_date").alias("author_created"))
     )
+    with_community = join_small(post_fact, communities, post_fact.subreddit_id == communities._cid)
     return (
-        post_fact.join(communities, post_fact.subreddit_id == communities._cid, "left")
-        .join(users, post_fact.author == users._uname, "left")
+        join_small(with_community, users, with_community.author == users._uname)
         .select(
             "seq_id",
             "subreddit_id",
@@ -711,7 +714,7 @@ def post_fact_star_view(post_fact: DataFrame, community_dim: DataFrame, user_dim
             "community_type",
             "author",
             "author_created",
-            post_fact.created_date,
+            "created_date",
             "score",
         )
     )
