@@ -36,14 +36,13 @@ def lenient_long(c: Column | str) -> Column:
     A fraction is truncated toward zero; anything else ('1e3', 'True',
     'junk') and values out of the bigint range give NULL.
     """
-    digits = F.regexp_extract(_col(c), INTEGER_TEXT, 1)
-    return F.when(_col(c).rlike(INTEGER_TEXT), digits.try_cast("bigint"))
+    # A failed match extracts '', which casts to NULL.
+    return F.regexp_extract(_col(c), INTEGER_TEXT, 1).try_cast("bigint")
 
 
 def lenient_int(c: Column | str) -> Column:
     """As :func:`lenient_long`, but NULL outside the int range."""
-    digits = F.regexp_extract(_col(c), INTEGER_TEXT, 1)
-    return F.when(_col(c).rlike(INTEGER_TEXT), digits.try_cast("int"))
+    return F.regexp_extract(_col(c), INTEGER_TEXT, 1).try_cast("int")
 
 
 def is_word_flag(c: Column | str) -> Column:
@@ -116,28 +115,11 @@ def stamp_from_file_name(c: Column | str) -> Column:
     """UTC instant encoded in an increment file name, NULL if it does not parse.
 
     The stamp is ``yyyy_MM_dd-hh_mm_ss_AM|PM`` on a 12-hour clock: 12 AM is
-    hour 0 and 12 PM is hour 12.
+    hour 0 and 12 PM is hour 12. The zone is written into the parsed text,
+    so the session time zone plays no part.
     """
-    name = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(name, STAMP_TEXT, i)
-
-    hour12 = part(4).try_cast("int")
-    hour = F.pmod(hour12, F.lit(12)) + F.when(part(7) == "PM", 12).otherwise(0)
-    ok = name.rlike(STAMP_TEXT) & hour12.between(1, 12)
-    return F.when(
-        ok,
-        F.try_make_timestamp(
-            part(1).try_cast("int"),
-            part(2).try_cast("int"),
-            part(3).try_cast("int"),
-            hour,
-            part(5).try_cast("int"),
-            part(6).try_cast("decimal(16,6)"),
-            F.lit("UTC"),
-        ),
-    )
+    stamp = F.regexp_extract(_col(c), f"({STAMP_TEXT})", 1)
+    return F.try_to_timestamp(F.concat(stamp, F.lit(" +0000")), F.lit("yyyy_MM_dd-hh_mm_ss_a Z"))
 
 
 def increment_stamp_text(ts: Column | str) -> Column:
