@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.operators.joins import BROADCAST_ROW_LIMIT
+
 DELETED = "[deleted]"
 
 # PageRank iterations run as one job between lineage cuts.
@@ -168,9 +170,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     adj = _undirected(edges).distinct().checkpoint()
     labels = adj.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "node")
     labels = labels.checkpoint()
+    # One label per node: broadcast when the measured node count allows.
+    small = labels.count() <= BROADCAST_ROW_LIMIT
     for i in range(max_rounds):
+        by_src = labels.withColumnRenamed("node", "src")
         spread = (
-            adj.join(labels.withColumnRenamed("node", "src"), "src")
+            adj.join(F.broadcast(by_src) if small else by_src, "src")
             .groupBy("dst")
             .agg(F.min("label").alias("_nl"))
             .withColumnRenamed("dst", "node")
@@ -191,14 +196,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 400) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 1000) -> DataFrame:
     """Weighted PageRank over an undirected weighted edge list (a, b, w).
 
     rank(i) = (1 - d) / N + d * sum_j rank(j) * w(i, j) / W(j), W(j) being
-    the total weight at j. Iterates until the largest change of a rank is
-    below ``tol`` times the uniform rank 1/N; the remaining error is then at
-    most d / (1 - d) times that step, under 4e-5 of the smallest possible
-    rank (1 - d) / N.
+    the total weight at j. The iteration contracts by d in L1, so after a
+    step that changed the ranks by D in L1 every rank is within
+    d / (1 - d) * D of the fixed point; iterating stops once that bound is
+    below ``tol`` times the smallest possible rank (1 - d) / N.
     """
     edges = edges.checkpoint()
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
@@ -207,20 +212,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rou
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("total_w"), F.count(F.lit(1)).alias("degree"))
     flows = directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).checkpoint()
     nodes = out_weight.select(F.col("src").alias("node"), "degree").checkpoint()
-    node_ids = nodes.select("node")
     n = nodes.count()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
 
+    # The rank vector has one row per node; with the node count measured it
+    # is broadcast when small enough, so only the contributions shuffle.
+    small = n <= BROADCAST_ROW_LIMIT
+
     def step(r: DataFrame) -> DataFrame:
-        contrib = (
-            flows.join(r.withColumnRenamed("node", "src"), "src")
+        # Every node has an edge and the edges run both ways, so every node
+        # receives a contribution: no join back to the node list is needed.
+        ranks_by_src = r.withColumnRenamed("node", "src")
+        return (
+            flows.join(F.broadcast(ranks_by_src) if small else ranks_by_src, "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-            .withColumnRenamed("dst", "node")
-        )
-        return (
-            node_ids.join(contrib, "node", "left")
-            .select("node", ((1 - damping) / n + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"))
+            .select(F.col("dst").alias("node"), ((1 - damping) / n + damping * F.col("_in")).alias("rank"))
         )
 
     # Several iterations run as one job; lineage is cut after each group.
@@ -230,12 +237,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rou
             r = step(r)
         before_last = r.checkpoint()
         new = step(before_last).checkpoint()
-        delta = (
+        change = (
             new.join(before_last.withColumnRenamed("rank", "_old"), "node")
-            .agg(F.max(F.abs(F.col("rank") - F.col("_old"))))
+            .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
             .first()[0]
         )
         ranks = new
-        if delta is not None and delta < tol / n:
+        if change is not None and damping / (1 - damping) * change <= tol * (1 - damping) / n:
             break
     return ranks.join(nodes, "node").select(F.col("node").alias("subreddit_id"), "rank", "degree")
