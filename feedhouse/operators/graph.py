@@ -91,13 +91,15 @@ def author_overlap(posts: DataFrame, min_shared: int = 3, split: int = 2000) ->
 def minhash_signatures(pairs: DataFrame, num_hashes: int) -> DataFrame:
     """Per community: author count and ``num_hashes`` MinHash values.
 
-    Each hash function is 64-bit xxhash of (function index, author); the
-    signature is the per-community minimum of each, computed as ordinary
-    partial aggregates.
+    The author is hashed once to 64 bits; hash function ``i`` is the 64-bit
+    xxhash of (i, that hash), which is much cheaper than rehashing the text
+    and, with 64-bit keys, just as well spread. The signature is the
+    per-community minimum of each, computed as ordinary partial aggregates.
     """
-    return pairs.groupBy("subreddit_id").agg(
+    keyed = pairs.withColumn("_h", F.xxhash64("author"))
+    return keyed.groupBy("subreddit_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.array(*[F.min(F.xxhash64(F.lit(i), F.col("author"))) for i in range(num_hashes)]).alias("sig"),
+        F.array(*[F.min(F.xxhash64(F.lit(i), F.col("_h"))) for i in range(num_hashes)]).alias("sig"),
     )
 
 
