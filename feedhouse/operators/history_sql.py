@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the attribute histories in
+"""Expected-result SQL (DuckDB dialect) for the attribute histories in
 :mod:`feedhouse.operators.history`."""
 
 from feedhouse.operators.staging_sql import STAGED_COMMUNITIES, STAGED_USERS

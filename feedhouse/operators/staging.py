@@ -65,7 +65,7 @@ def _user_subscribers(landed: DataFrame) -> Column:
 def conform_users(landed: DataFrame, compat: bool = False) -> DataFrame:
     """Landed user rows to staging rows (no de-duplication).
 
-    ``compat`` keeps the historical reading: flags accept integer text only,
+    ``compat`` keeps the legacy reading: flags accept integer text only,
     the subscriber count stays text and the creation day is 'yyyy-MM-dd' text.
     """
     flag = S.plain_flag_to_int if compat else S.flag_to_int

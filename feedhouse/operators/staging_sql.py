@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staged rows, stated independently
+"""Expected-result SQL (DuckDB dialect) for the staged rows, stated independently
 of the DataFrame code in :mod:`feedhouse.operators.staging`.
 
 Each constant is a ``WITH`` clause body defining one staged relation from

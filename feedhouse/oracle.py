@@ -1,4 +1,4 @@
-"""Reference SQL statements by job name.
+"""Expected-result SQL statements by job name.
 
 Each statement is DuckDB SQL over the input tables registered as views
 under their table names, stating the rows the job of that name returns.

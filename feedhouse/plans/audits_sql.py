@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audits in :mod:`feedhouse.plans.audits`."""
+"""Expected-result SQL (DuckDB dialect) for the audits in :mod:`feedhouse.plans.audits`."""
 
 from feedhouse.operators.staging_sql import STAGED_USERS, STAMP, flag, lenient
 

@@ -5,7 +5,7 @@ rows from the staged table (so the increment is parsed once), writes them
 durably and records the loaded increment files in the load log, which makes
 a rerun a no-op. Paths, database and run date are all arguments.
 
-The ``*_compat`` loads reproduce the historical jobs row for row, including
+The ``*_compat`` loads apply the legacy loading rules row for row, including
 their known defects, for side-by-side validation.
 """
 
@@ -117,13 +117,13 @@ def _load_dimension_compat(
     as_of = as_of or _today()
     staged = wh.replace(STAGING[target], conform_fn(landed, compat=True))
     merged = merge_dimension_compat(wh.table(target), staged, as_of, columns)
-    # The historical dimension holds counts and days as text.
+    # The legacy dimension holds counts and days as text.
     out = wh.publish(target, merged, replace_schema=True)
     return LoadResult(target=target, output=out, rows_after=wh.last_published_rows)
 
 
 def load_user_dimension_compat(wh: Warehouse, user_rows: DataFrame, as_of: date | None = None) -> LoadResult:
-    """The historical user merge over every landed row (copies included,
+    """The legacy user merge over every landed row (copies included,
     load log ignored); ``user_dim`` is overwritten with its text-typed result."""
     return _load_dimension_compat(wh, user_rows, "user_dim", conform_users, USER_DIM_COLUMNS, as_of)
 
@@ -131,7 +131,7 @@ def load_user_dimension_compat(wh: Warehouse, user_rows: DataFrame, as_of: date
 def load_community_dimension_compat(
     wh: Warehouse, community_rows: DataFrame, as_of: date | None = None
 ) -> LoadResult:
-    """The historical community merge, which read only new-feed files."""
+    """The legacy community merge, which reads only new-feed files."""
     new_feed = community_rows.where(F.col("file_name").startswith("new_subreddits"))
     return _load_dimension_compat(wh, new_feed, "community_dim", conform_communities, COMMUNITY_DIM_COLUMNS, as_of)
 
@@ -176,7 +176,7 @@ def load_post_fact(wh: Warehouse, post_rows: DataFrame, day: date | None = None)
 
 
 def load_post_fact_compat(wh: Warehouse, post_rows: DataFrame, comment_day: str = "2021_10_10") -> LoadResult:
-    """The historical fact load: every submission file plus one fixed day of
+    """The legacy fact load: every submission file plus one fixed day of
     comments, every delivered copy, keys seeded by the fact's row count."""
     chosen = post_rows.where(
         ~F.col("file_name").startswith("comments_") | F.col("file_name").startswith(f"comments_{comment_day}")
@@ -188,7 +188,7 @@ def load_post_fact_compat(wh: Warehouse, post_rows: DataFrame, comment_day: str
         *[c for c in POST_FACT_COLUMNS]
     )
     out = wh.replace("stg_post_keyed", rows)
-    # The historical fact kept the day as text; the typed fact stores it as a date.
+    # The legacy fact keeps the day as text; the typed fact stores it as a date.
     wh.append("post_fact", out.withColumn("created_date", F.col("created_date").cast("date")))
     return LoadResult(target="post_fact", output=out, rows_after=seed + out.count())
 
@@ -261,7 +261,7 @@ def load_author_dimension(wh: Warehouse) -> LoadResult:
 
 
 def author_rows_compat(user_dim: DataFrame, community_dim: DataFrame) -> DataFrame:
-    """The historical author rows: one per dimension row, users named by
+    """The legacy author rows: one per dimension row, users named by
     their 't5_' fullname, the day as text."""
     users = user_dim.select(
         F.col("id").alias("author_id"),
@@ -279,11 +279,11 @@ def author_rows_compat(user_dim: DataFrame, community_dim: DataFrame) -> DataFra
 
 
 def load_author_dimension_compat(wh: Warehouse) -> LoadResult:
-    """The historical author load: stage every dimension row and append it
+    """The legacy author load: stage every dimension row and append it
     to ``author`` by position, on every run."""
     staged = wh.replace(STAGING["author"], author_rows_compat(wh.table("user_dim"), wh.table("community_dim")))
     wh.create_if_absent("author", AUTHOR_SCHEMA)
-    # The historical table kept the day as text; the typed table stores a date.
+    # The legacy table keeps the day as text; the typed table stores a date.
     wh.append("author", staged.withColumn("created_date", F.col("created_date").cast("date")))
     return LoadResult(target="author", output=staged, rows_after=wh.count("author"))
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staging tables and loads in
+"""Expected-result SQL (DuckDB dialect) for the staging tables and loads in
 :mod:`feedhouse.plans.loads`, over the input tables as they are before the
 load (the SQL states the rows a load produces; it does not write)."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports in :mod:`feedhouse.plans.reports`.
+"""Expected-result SQL (DuckDB dialect) for the reports in :mod:`feedhouse.plans.reports`.
 
 Each constant states what one report returns over the landing and
 warehouse tables, registered as views under their table names. Tests

@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement returns exactly that statement's rows."""
+"""Each job with an expected-result SQL statement returns exactly that statement's rows."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def job(name):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     root = os.path.join(data_dir(), folder)
     df = job(name)(spark, root)
     cols = df.columns
