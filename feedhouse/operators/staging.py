@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions import scalars as S
+from feedhouse.operators.joins import BROADCAST_ROW_LIMIT
+from feedhouse.session import checkpoint_root
 
 ROW_KEY = ["file_name", "_c0"]
 
@@ -23,28 +25,32 @@ ROW_KEY = ["file_name", "_c0"]
 ARRIVAL_ORDER = ["stamp", "file_name", "row_index"]
 
 
-def distinct_rows(landed: DataFrame) -> DataFrame:
+def distinct_rows(landed: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """One row per ``(file_name, _c0)``; redelivered copies count once.
 
     Copies are rare and whole-file, so full rows are not shuffled to find
-    them: a hash aggregate over a 64-bit hash of the row key finds the
-    hashes seen more than once, rows whose hash is seen once pass through an
-    anti join (broadcast at run time when the repeated hashes are few), and
-    only the remaining rows are de-duplicated on the exact key. A hash
-    collision merely sends two distinct rows down the exact path, so the
-    result is exact.
+    them: an aggregate over a 64-bit hash of the row key finds the hashes
+    seen more than once. That set is checkpointed and counted; when it has
+    at most ``broadcast_limit`` hashes it is broadcast, rows whose hash is
+    seen once pass straight through, and only the others are de-duplicated
+    on the exact key (a hash collision merely sends two distinct rows down
+    the exact path). A larger set means copies are common, and the rows are
+    de-duplicated by one shuffle on the exact key instead.
     """
-    key_hash = F.xxhash64(*ROW_KEY).alias("_row_hash")
+    checkpoint_root(landed.sparkSession)
     repeated = (
-        landed.select(key_hash)
+        landed.select(F.xxhash64(*ROW_KEY).alias("_row_hash"))
         .groupBy("_row_hash")
         .agg(F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)
         .select("_row_hash")
+        .checkpoint()
     )
+    if repeated.count() > broadcast_limit:
+        return landed.dropDuplicates(ROW_KEY)
     hashed = landed.withColumn("_row_hash", F.xxhash64(*ROW_KEY))
-    single = hashed.join(repeated, "_row_hash", "left_anti").drop("_row_hash")
-    copies = hashed.join(repeated, "_row_hash", "left_semi").drop("_row_hash").dropDuplicates(ROW_KEY)
+    single = hashed.join(F.broadcast(repeated), "_row_hash", "left_anti").drop("_row_hash")
+    copies = hashed.join(F.broadcast(repeated), "_row_hash", "left_semi").drop("_row_hash").dropDuplicates(ROW_KEY)
     return single.unionByName(copies)
 
 

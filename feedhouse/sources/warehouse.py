@@ -9,25 +9,39 @@ Spark refuses to overwrite a Parquet table from a plan that reads it, so a
 derived table is published in two steps: the result is first written
 durably to a side table, then copied over the target, and the side table is
 dropped only once the copy succeeded.
+
+The dimensions are stored bucketed (and sorted) by ``id``: merges join and
+aggregate them on ``id``, and a bucketed scan already has that
+partitioning, so at scale only the increment side is shuffled.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.schemas import LOAD_LOG_SCHEMA
 
 
+# Tables stored bucketed, and their bucket column.
+BUCKETED = {"user_dim": "id", "community_dim": "id"}
+
+
 class Warehouse:
-    """Tables of one warehouse database rooted at ``root``."""
+    """Tables of one warehouse database rooted at ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "feedhouse"):
+    ``buckets`` is the bucket count of the dimensions (default: the
+    session's shuffle partition count, so joins line up with shuffled
+    increments); 0 stores them unbucketed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str = "feedhouse", buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if buckets is None else buckets
         self.last_published_rows = 0
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/{database}.db'")
 
@@ -41,6 +55,13 @@ class Warehouse:
         """Scan a table (the session's current database is left alone)."""
         return self.spark.table(self.name(table))
 
+    def _writer(self, table: str, df: DataFrame) -> DataFrameWriter:
+        writer = df.write.format("parquet")
+        column = BUCKETED.get(table)
+        if column and self.buckets > 0 and column in df.columns:
+            writer = writer.bucketBy(self.buckets, column).sortBy(column)
+        return writer
+
     def _refresh(self, table: str) -> None:
         # A write issued through another session (a streaming micro-batch
         # runs in its own) leaves this session's cached file listing stale.
@@ -48,13 +69,13 @@ class Warehouse:
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Replace a table's schema and rows, as for staging tables."""
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        self._writer(table, df).mode("overwrite").saveAsTable(self.name(table))
         self._refresh(table)
         return self.table(table)
 
     def create_if_absent(self, table: str, schema) -> None:
         if not self.exists(table):
-            self.spark.createDataFrame([], schema).write.format("parquet").saveAsTable(self.name(table))
+            self._writer(table, self.spark.createDataFrame([], schema)).saveAsTable(self.name(table))
 
     def publish(self, table: str, df: DataFrame, replace_schema: bool = False) -> DataFrame:
         """Replace all rows of ``table`` with ``df``, which may read ``table``.
@@ -65,16 +86,16 @@ class Warehouse:
         lets the result's schema replace the target's.
         """
         side = f"{table}__next_{uuid.uuid4().hex[:8]}"
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(side))
+        self._writer(table, df).mode("overwrite").saveAsTable(self.name(side))
         self._refresh(side)
         written = self.table(side)
         self.last_published_rows = written.count()
         if self.exists(table) and replace_schema:
-            written.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+            self._writer(table, written).mode("overwrite").saveAsTable(self.name(table))
         elif self.exists(table):
             written.select(*self.table(table).columns).write.insertInto(self.name(table), overwrite=True)
         else:
-            written.write.format("parquet").saveAsTable(self.name(table))
+            self._writer(table, written).saveAsTable(self.name(table))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(side)}")
         self._refresh(table)
         return self.table(table)
@@ -82,7 +103,7 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows by position in the target's column order."""
         if not self.exists(table):
-            df.write.format("parquet").saveAsTable(self.name(table))
+            self._writer(table, df).saveAsTable(self.name(table))
         else:
             df.select(*self.table(table).columns).write.insertInto(self.name(table))
         self._refresh(table)

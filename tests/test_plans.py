@@ -55,3 +55,23 @@ def test_dense_keys_gather_only_bucket_counts(spark, tiny):
     single = [line for line in text.splitlines() if "SinglePartition" in line]
     assert len(single) <= 1
     assert inspect.isfunction(dense_keys)
+
+
+def test_distinct_rows_never_shuffles_full_rows(spark, odd):
+    from feedhouse.operators.staging import distinct_rows
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(distinct_rows(read_table(spark, odd, "post_rows")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_distinct_rows_falls_back_above_the_limit(spark, odd):
+    from feedhouse.operators.staging import distinct_rows
+
+    rows = read_table(spark, odd, "post_rows")
+    fallback = distinct_rows(rows, broadcast_limit=0)
+    assert "BroadcastHashJoin" not in plan(fallback)
+    assert fallback.count() == distinct_rows(rows).count() == rows.dropDuplicates(["file_name", "_c0"]).count()
