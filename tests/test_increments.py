@@ -71,3 +71,27 @@ def test_scan_aligns_variant_headers_by_name(spark, scratch):
 
 def test_scan_of_no_match_is_empty(spark, scratch):
     assert scan_increments(spark, [f"{scratch}/comments_2030_01_01-*.csv"], "post").count() == 0
+
+
+def test_random_text_round_trip(spark, scratch):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Arbitrary text, built for this test: any characters but the NUL-like
+    # control used as the reader's null marker and lone surrogates.
+    text = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00\x01"), max_size=40)
+    runs = iter(range(1000))
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(st.one_of(st.none(), text), min_size=1, max_size=30))
+    def check(values):
+        folder = f"{scratch}/rt{next(runs)}"
+        data = [("new_submission_2021_10_10-01_05_09_PM.csv", i, *([v] + [None] * (len(POST_LANDING_COLUMNS) - 1)))
+                for i, v in enumerate(values)]
+        schema = "file_name string, row_index bigint, " + ", ".join(f"{c} string" for c in POST_LANDING_COLUMNS)
+        write_increments(spark.createDataFrame(data, schema), folder, "post")
+        back = read_written_increments(spark, folder, "post")
+        got = {int(r["_c0"]): r[POST_LANDING_COLUMNS[0]] for r in back.collect()}
+        assert got == dict(enumerate(values))
+
+    check()

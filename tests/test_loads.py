@@ -68,3 +68,33 @@ def test_compat_fact_appends_again_on_every_run(spark, odd):
     b = loads.load_post_fact_compat(wh, read_table(spark, odd, "post_rows")).output
     assert b.count() == a
     assert b.agg(F.min("seq_id")).first()[0] == base + a + 1
+
+
+def test_failed_step_leaves_target_and_stops_later_steps(spark, odd):
+    wh = jobs.new_warehouse(spark, odd, "test_nightly_failure")
+    communities_before = rows(wh.table("community_dim"))
+    facts_before = wh.count("post_fact")
+    broken = read_table(spark, odd, "community_rows").drop("id")  # a landing table missing its key column
+    try:
+        loads.nightly_warehouse_run(
+            wh, read_table(spark, odd, "user_rows"), broken, read_table(spark, odd, "post_rows"),
+            dt.date(2021, 10, 31), dt.date(2021, 10, 10),
+        )
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+    assert rows(wh.table("community_dim")) == communities_before
+    assert wh.count("post_fact") == facts_before
+    assert not wh.exists("author")
+
+
+def test_every_incoming_id_appears_once(spark, odd):
+    wh = jobs.new_warehouse(spark, odd, "test_unique_ids")
+    user_rows = read_table(spark, odd, "user_rows")
+    out = loads.load_user_dimension(wh, user_rows, dt.date(2021, 10, 31)).output
+    incoming = {r.id for r in user_rows.where(F.col("id").isNotNull()).select("id").distinct().collect()}
+    counts = {r.id: r["count"] for r in out.where(F.col("id").isin(list(incoming))).groupBy("id").count().collect()}
+    logged = {r.file_name for r in read_table(spark, odd, "load_log").where(F.col("target") == "user_dim").collect()}
+    fresh = {r.id for r in user_rows.where(~F.col("file_name").isin(list(logged)) & F.col("id").isNotNull()).collect()}
+    assert all(counts[i] == 1 for i in fresh)
