@@ -82,7 +82,7 @@ def stage_posts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_user_dimension(spark: SparkSession, root: str, as_of: date = RUN_DATE) -> DataFrame:
-    wh = new_warehouse(spark, root, "load_user_dimension")
+    wh = new_warehouse(spark, root, "load_user_dimension", tables=("user_dim", "load_log"))
     return loads.load_user_dimension(wh, read_table(spark, root, "user_rows"), as_of).output
 
 
@@ -92,7 +92,7 @@ def load_user_dimension_compat(spark: SparkSession, root: str, as_of: date = RUN
 
 
 def load_community_dimension(spark: SparkSession, root: str, as_of: date = RUN_DATE) -> DataFrame:
-    wh = new_warehouse(spark, root, "load_community_dimension")
+    wh = new_warehouse(spark, root, "load_community_dimension", tables=("community_dim", "load_log"))
     return loads.load_community_dimension(wh, read_table(spark, root, "community_rows"), as_of).output
 
 
@@ -102,7 +102,7 @@ def load_community_dimension_compat(spark: SparkSession, root: str, as_of: date
 
 
 def load_post_fact(spark: SparkSession, root: str, day: date = FACT_DAY) -> DataFrame:
-    wh = new_warehouse(spark, root, "load_post_fact")
+    wh = new_warehouse(spark, root, "load_post_fact", tables=("post_fact", "load_log"))
     return loads.load_post_fact(wh, read_table(spark, root, "post_rows"), day).output
 
 
@@ -112,7 +112,7 @@ def load_post_fact_compat(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_post_fact(spark: SparkSession, root: str) -> DataFrame:
-    wh = new_warehouse(spark, root, "backfill_post_fact")
+    wh = new_warehouse(spark, root, "backfill_post_fact", tables=("post_fact", "load_log"))
     return loads.backfill_post_fact(wh, read_table(spark, root, "post_rows")).output
 
 

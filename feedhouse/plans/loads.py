@@ -83,15 +83,16 @@ def _load_dimension(
     merged = merge_dimension(wh.table(target), latest, as_of, columns)
     wh.publish(target, merged)
     rows_after = _check_count(wh, target, wh.last_published_rows)
-    files = staged.select("file_name").distinct()
-    files_loaded = files.count()
-    wh.log_files(files, target)
+    outcome = staged.agg(
+        F.count_distinct("file_name").alias("files"), F.count(F.when(F.col("id").isNull(), 1)).alias("rejected")
+    ).first()
+    wh.log_files(staged, target)
     return LoadResult(
         target=target,
         output=wh.table(target),
         rows_after=rows_after,
-        files_loaded=files_loaded,
-        rejected_count=rejected.count(),
+        files_loaded=int(outcome["files"]),
+        rejected_count=int(outcome["rejected"]),
         rejected=rejected,
     )
 
@@ -167,11 +168,11 @@ def load_post_fact(wh: Warehouse, post_rows: DataFrame, day: date | None = None)
     rows = _number_posts(staged, seed).select(*POST_FACT_COLUMNS)
     before = wh.count("post_fact") if wh.exists("post_fact") else 0
     wh.append("post_fact", rows)
-    files = staged.select("file_name").distinct()
-    files_loaded = files.count()
+    outcome = staged.agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("rows")).first()
+    files_loaded = int(outcome["files"])
     added = wh.table("post_fact").where(F.col("seq_id") > seed)
-    rows_after = _check_count(wh, "post_fact", before + staged.count())
-    wh.log_files(files, "post_fact")
+    rows_after = _check_count(wh, "post_fact", before + int(outcome["rows"]))
+    wh.log_files(staged, "post_fact")
     return LoadResult(target="post_fact", output=added, rows_after=rows_after, files_loaded=files_loaded)
 
 
