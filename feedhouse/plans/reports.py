@@ -316,7 +316,8 @@ def reply_thread_depth(posts: DataFrame) -> DataFrame:
 def title_word_counts(posts: DataFrame) -> DataFrame:
     """Word occurrences and titles per lower-cased word of submission titles.
 
-    A word is a maximal run of Unicode letters, marks and digits. The first
+    A word is a maximal run of Unicode letters, combining marks and decimal
+    digits; everything else separates words. The first
     aggregate keys on (title row, word); all of a title's words sit in one
     partition, so map-side combining reduces it to distinct pairs before
     the shuffle.
@@ -324,7 +325,7 @@ def title_word_counts(posts: DataFrame) -> DataFrame:
     words = posts.where((F.col("kind") == "submission") & F.col("post_text").isNotNull()).select(
         "file_name",
         "row_index",
-        F.explode(F.regexp_extract_all("post_text", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)).alias("w"),
+        F.explode(F.regexp_extract_all("post_text", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)).alias("w"),
     )
     per_title = words.groupBy("file_name", "row_index", F.lower("w").alias("word")).agg(F.count(F.lit(1)).alias("n"))
     return per_title.groupBy("word").agg(
