@@ -56,11 +56,17 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def _writer(self, table: str, df: DataFrame) -> DataFrameWriter:
-        writer = df.write.format("parquet")
         column = BUCKETED.get(table)
         if column and self.buckets > 0 and column in df.columns:
-            writer = writer.bucketBy(self.buckets, column).sortBy(column)
-        return writer
+            # One task per bucket writes one file per bucket, instead of every
+            # task writing a file for every bucket.
+            return (
+                df.repartition(self.buckets, column)
+                .write.format("parquet")
+                .bucketBy(self.buckets, column)
+                .sortBy(column)
+            )
+        return df.write.format("parquet")
 
     def _refresh(self, table: str) -> None:
         # A write issued through another session (a streaming micro-batch
