@@ -24,7 +24,6 @@ from feedhouse.operators.staging import (
     conform_communities,
     conform_posts,
     conform_users,
-    distinct_rows,
     stage_communities,
     stage_posts,
     stage_users,
@@ -324,12 +323,10 @@ def outcome_rows(results: list[LoadResult]) -> list[tuple]:
 
 
 __all__ = [
-    "AUTHOR_SCHEMA",
     "LoadResult",
     "author_rows",
     "author_rows_compat",
     "backfill_post_fact",
-    "distinct_rows",
     "load_author_dimension",
     "load_author_dimension_compat",
     "load_community_dimension",
