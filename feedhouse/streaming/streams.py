@@ -21,7 +21,7 @@ drain what has landed and stop (``available_now``, the default).
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,6 +175,9 @@ def stream_user_increments(
         staged = wh.replace("stg_user_stream", stage_users(batch))
         rejected = staged.where(F.col("id").isNull())
         if not rejected.isEmpty():
+            if wh.exists("rejected_user"):
+                # a replayed batch must not reject its rows twice
+                rejected = rejected.join(wh.table("rejected_user"), ["file_name", "row_index"], "left_anti")
             wh.append("rejected_user", rejected)
         latest = latest_per_key(staged, [*attrs, "stamp", "file_name", "row_index"])
         applied = wh.table("user_dim_applied").select(
@@ -188,7 +191,7 @@ def stream_user_increments(
         newer = wh.replace("stg_user_newer", newer)
         if newer.isEmpty():
             return
-        day = as_of or date.today()
+        day = as_of or datetime.now(timezone.utc).date()
         wh.publish("user_dim", merge_dimension(wh.table("user_dim"), newer.select(*attrs), day, USER_DIM_COLUMNS))
         keep = wh.table("user_dim_applied").join(newer.select("id"), "id", "left_anti")
         wh.publish("user_dim_applied", keep.unionByName(newer.select("id", "stamp", "file_name", "row_index")))
