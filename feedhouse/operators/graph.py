@@ -213,9 +213,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
     )
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("total_w"), F.count(F.lit(1)).alias("degree"))
     flows = directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).checkpoint()
-    nodes = out_weight.select(F.col("src").alias("node"), "degree").checkpoint()
+    nodes = out_weight.select(F.col("src").alias("node"), "degree", "total_w").checkpoint()
     n = nodes.count()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    total = nodes.agg(F.sum("total_w")).first()[0]
+    # On an undirected weighted graph the random walk settles at W(i) / sum W,
+    # so start from that mixture: the fixed point is close and fewer steps
+    # are needed (the stopping rule does not depend on the start).
+    ranks = nodes.select(
+        "node", ((1 - damping) / n + damping * F.col("total_w") / F.lit(float(total))).alias("rank")
+    ).checkpoint()
 
     # The rank vector has one row per node; with the node count measured it
     # is broadcast when small enough, so only the contributions shuffle.
