@@ -208,20 +208,21 @@ def backfill_post_fact(wh: Warehouse, post_rows: DataFrame) -> LoadResult:
     fresh = _unlogged(wh, post_rows.where(day.isNotNull()), "post_fact")
     staged = wh.replace(STAGING["post_fact"], stage_posts(fresh).withColumn("_day", S.timestamp_to_date("stamp")))
     ordered = staged.withColumn("_kind_rank", F.when(F.col("kind") == "submission", 0).otherwise(1))
+    # Keyed rows are laid out by day, so each day's append reads its own folder.
     keyed = wh.replace(
         "stg_post_keyed",
         dense_keys(ordered, ["_day", "_kind_rank", "stamp", "file_name"], "row_index", seed).select(
-            *POST_FACT_COLUMNS, "_day", "file_name"
+            *POST_FACT_COLUMNS, "_day"
         ),
+        partition_by=["_day"],
     )
+    day_files = wh.replace("stg_post_files", staged.select("_day", "file_name").distinct())
     before = wh.count("post_fact") if wh.exists("post_fact") else 0
-    days = [r[0] for r in keyed.select("_day").distinct().orderBy("_day").collect()]
-    files_loaded = 0
+    days = [r[0] for r in day_files.select("_day").distinct().orderBy("_day").collect()]
     for d in days:
-        batch = keyed.where(F.col("_day") == F.lit(d))
-        wh.append("post_fact", batch.select(*POST_FACT_COLUMNS))
-        wh.log_files(batch, "post_fact")
-    files_loaded = staged.select("file_name").distinct().count()
+        wh.append("post_fact", keyed.where(F.col("_day") == F.lit(d)).select(*POST_FACT_COLUMNS))
+        wh.log_files(day_files.where(F.col("_day") == F.lit(d)), "post_fact", distinct=False)
+    files_loaded = day_files.count()
     rows_after = _check_count(wh, "post_fact", before + keyed.count())
     return LoadResult(
         target="post_fact",

@@ -73,9 +73,13 @@ class Warehouse:
         # runs in its own) leaves this session's cached file listing stale.
         self.spark.catalog.refreshTable(self.name(table))
 
-    def replace(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace a table's schema and rows, as for staging tables."""
-        self._writer(table, df).mode("overwrite").saveAsTable(self.name(table))
+    def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Replace a table's schema and rows, as for staging tables;
+        ``partition_by`` lays the table out in folders by those columns."""
+        writer = self._writer(table, df).mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(self.name(table))
         self._refresh(table)
         return self.table(table)
 
@@ -127,11 +131,13 @@ class Warehouse:
         """Distinct file names already loaded into ``target``."""
         return self.load_log().where(F.col("target") == target).select("file_name").distinct()
 
-    def log_files(self, files: DataFrame, target: str) -> None:
-        """Record the distinct ``file_name`` values of ``files`` as loaded."""
+    def log_files(self, files: DataFrame, target: str, distinct: bool = True) -> None:
+        """Record the distinct ``file_name`` values of ``files`` as loaded
+        (``distinct=False`` when ``files`` already holds each name once)."""
+        names = files.select("file_name")
         self.append(
             "load_log",
-            files.select("file_name").distinct().select(
+            (names.distinct() if distinct else names).select(
                 "file_name", F.lit(target).alias("target"), F.current_timestamp().alias("loaded_at")
             ),
         )
