@@ -208,34 +208,44 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
     below ``tol`` times the smallest possible rank (1 - d) / N.
     """
     edges = edges.checkpoint()
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")
     )
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("total_w"), F.count(F.lit(1)).alias("degree"))
-    flows = directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).checkpoint()
+    # Transitions are laid out by source once; each step's ranks come out of
+    # the sum hash-partitioned the same way, so the join shuffles neither side
+    # and only the contributions move.
+    flows = (
+        directed.join(out_weight, "src")
+        .select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"))
+        .repartition(parts, "src")
+        .checkpoint()
+    )
     nodes = out_weight.select(F.col("src").alias("node"), "degree", "total_w").checkpoint()
     n = nodes.count()
     total = nodes.agg(F.sum("total_w")).first()[0]
     # On an undirected weighted graph the random walk settles at W(i) / sum W,
     # so start from that mixture: the fixed point is close and fewer steps
     # are needed (the stopping rule does not depend on the start).
-    ranks = nodes.select(
-        "node", ((1 - damping) / n + damping * F.col("total_w") / F.lit(float(total))).alias("rank")
-    ).checkpoint()
-
-    # The rank vector has one row per node; with the node count measured it
-    # is broadcast when small enough, so only the contributions shuffle.
-    small = n <= BROADCAST_ROW_LIMIT
+    ranks = (
+        nodes.select(
+            F.col("node").alias("src"),
+            ((1 - damping) / n + damping * F.col("total_w") / F.lit(float(total))).alias("rank"),
+        )
+        .repartition(parts, "src")
+        .checkpoint()
+    )
 
     def step(r: DataFrame) -> DataFrame:
         # Every node has an edge and the edges run both ways, so every node
         # receives a contribution: no join back to the node list is needed.
-        ranks_by_src = r.withColumnRenamed("node", "src")
         return (
-            flows.join(F.broadcast(ranks_by_src) if small else ranks_by_src, "src")
+            flows.join(r, "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-            .select(F.col("dst").alias("node"), ((1 - damping) / n + damping * F.col("_in")).alias("rank"))
+            .select(F.col("dst").alias("src"), ((1 - damping) / n + damping * F.col("_in")).alias("rank"))
         )
 
     # Several iterations run as one job; lineage is cut after each group.
@@ -246,11 +256,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
         before_last = r.checkpoint()
         new = step(before_last).checkpoint()
         change = (
-            new.join(before_last.withColumnRenamed("rank", "_old"), "node")
+            new.join(before_last.withColumnRenamed("rank", "_old"), "src")
             .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
             .first()[0]
         )
         ranks = new
         if change is not None and damping / (1 - damping) * change <= tol * (1 - damping) / n:
             break
+    ranks = ranks.withColumnRenamed("src", "node")
     return ranks.join(nodes, "node").select(F.col("node").alias("subreddit_id"), "rank", "degree")
