@@ -1,11 +1,11 @@
 """Reporting queries over staged posts, communities and users.
 
 Every function takes DataFrames (staged rows or warehouse tables) and
-returns a DataFrame; reading inputs is left to the caller. Aggregations run
-as hash aggregates with map-side partial aggregation, so a hot author or
-community is combined locally before any shuffle. Joins between facts and
-dimension-sized tables pre-aggregate the fact side first, so a hot join key
-never carries raw rows.
+returns a DataFrame; reading inputs is left to the caller. Aggregations
+combine partially on the map side, so a hot author or community is reduced
+locally before any shuffle. Joins between facts and dimension-sized tables
+pre-aggregate the fact side first where the report allows, so a hot join
+key carries counts rather than raw rows.
 """
 
 from __future__ import annotations
