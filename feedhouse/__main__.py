@@ -33,7 +33,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().split("\n")[0]
+            print(f"{name:34s} {doc}")
         return 0
     if not (args.job and args.tables and args.output) or args.job not in job_names():
         parser.error("give a job name (see --list), a table folder and an output folder")

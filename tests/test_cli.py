@@ -7,7 +7,7 @@ from feedhouse.__main__ import job_names, main
 
 def test_lists_jobs(capsys):
     assert main(["--list"]) == 0
-    names = capsys.readouterr().out.split()
+    names = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert "posts_by_community_day" in names and "load_user_dimension" in names
     assert names == job_names()
 
