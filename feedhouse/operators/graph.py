@@ -225,6 +225,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
     )
     nodes = out_weight.select(F.col("src").alias("node"), "degree", "total_w").checkpoint()
     n = nodes.count()
+    if n == 0:
+        return nodes.select(F.col("node").alias("subreddit_id"), F.lit(0.0).alias("rank"), "degree")
     total = nodes.agg(F.sum("total_w")).first()[0]
     # On an undirected weighted graph the random walk settles at W(i) / sum W,
     # so start from that mixture: the fixed point is close and fewer steps

@@ -51,3 +51,11 @@ def test_pagerank_matches_power_iteration(spark, odd):
     for n in nodes:
         assert abs(got[n].rank - r[idx[n]]) <= 1e-4 * r[idx[n]]
         assert got[n].degree == int((w[idx[n]] > 0).sum())
+
+
+def test_empty_graph(spark):
+    from feedhouse.operators.graph import connected_components, pagerank
+
+    edges = spark.createDataFrame([], "a string, b string, w long")
+    assert pagerank(edges).count() == 0
+    assert connected_components(edges.select("a", "b")).count() == 0
