@@ -412,6 +412,11 @@ def post_fact_star_view(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fact_author_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per fact day, how many authored rows resolve to a user by user name and by fullname."""
+    return reports.fact_author_coverage(read_table(spark, root, "post_fact"), read_table(spark, root, "user_dim"))
+
+
 # --- graph -------------------------------------------------------------------------------
 
 

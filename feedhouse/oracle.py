@@ -43,6 +43,7 @@ ORACLE_SQL: dict[str, str] = {
     "orphan_post_communities": reports_sql.ORPHAN_POST_COMMUNITIES,
     "orphan_post_authors": reports_sql.ORPHAN_POST_AUTHORS,
     "post_fact_star_view": reports_sql.POST_FACT_STAR_VIEW,
+    "fact_author_coverage": reports_sql.FACT_AUTHOR_COVERAGE,
     "community_subscriber_series": reports_sql.COMMUNITY_SUBSCRIBER_SERIES,
     "community_growth_ranking": reports_sql.COMMUNITY_GROWTH_RANKING,
     "popular_rank_history": reports_sql.POPULAR_RANK_HISTORY,

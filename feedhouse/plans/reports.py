@@ -719,3 +719,34 @@ def post_fact_star_view(post_fact: DataFrame, community_dim: DataFrame, user_dim
             "score",
         )
     )
+
+
+def fact_author_coverage(post_fact: DataFrame, user_dim: DataFrame) -> DataFrame:
+    """Per fact creation day: rows, rows with a real author, and how many of
+    those authors resolve to a user by ``user_name`` (the default author
+    naming) and by the ``t5_`` fullname ``id_name`` (the legacy naming).
+
+    The fact is first reduced to one row per (day, author), so the joins to
+    the two name lists carry counts, and each name list is broadcast only
+    when its measured size allows.
+    """
+    per_author = post_fact.groupBy("created_date", "author").agg(F.count(F.lit(1)).alias("n"))
+    by_name = user_dim.where(F.col("user_name").isNotNull()).select(
+        F.col("user_name").alias("_name")
+    ).distinct().withColumn("_by_name", F.lit(True))
+    by_fullname = user_dim.where(F.col("id_name").isNotNull()).select(
+        F.col("id_name").alias("_fullname")
+    ).distinct().withColumn("_by_fullname", F.lit(True))
+    marked = join_small(per_author, by_name, per_author.author == by_name._name)
+    marked = join_small(marked, by_fullname, marked.author == by_fullname._fullname)
+    authored = real_author().isNotNull()
+    return marked.groupBy("created_date").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(authored, F.col("n"))), F.lit(0)).cast("bigint").alias("authored"),
+        F.coalesce(F.sum(F.when(authored & F.col("_by_name"), F.col("n"))), F.lit(0)).cast("bigint").alias(
+            "matched_user_name"
+        ),
+        F.coalesce(F.sum(F.when(authored & F.col("_by_fullname"), F.col("n"))), F.lit(0)).cast("bigint").alias(
+            "matched_fullname"
+        ),
+    )

@@ -339,3 +339,13 @@ SELECT day, id, count(*) FILTER (WHERE feed = 'popular') AS popular_rows, count(
 FROM rows GROUP BY day, id
 HAVING count(*) FILTER (WHERE feed = 'popular') > 0 AND count(*) FILTER (WHERE feed = 'new') > 0
 """
+
+FACT_AUTHOR_COVERAGE = """
+WITH names AS (SELECT DISTINCT user_name FROM user_dim WHERE user_name IS NOT NULL),
+fullnames AS (SELECT DISTINCT id_name FROM user_dim WHERE id_name IS NOT NULL)
+SELECT created_date, count(*) AS rows,
+  count(*) FILTER (WHERE author IS NOT NULL AND author <> '[deleted]') AS authored,
+  count(*) FILTER (WHERE author <> '[deleted]' AND author IN (SELECT user_name FROM names)) AS matched_user_name,
+  count(*) FILTER (WHERE author <> '[deleted]' AND author IN (SELECT id_name FROM fullnames)) AS matched_fullname
+FROM post_fact GROUP BY created_date
+"""
