@@ -24,6 +24,7 @@ READ_ONLY_JOBS = [
     "increment_quality_report", "flag_spelling_profile", "header_variant_files", "dimension_key_problems",
     "increment_file_catalog", "redelivered_files", "unloaded_increments", "user_change_set", "users_as_of",
     "listing_field_drift", "duplicate_listing_pages", "community_author_overlap", "similar_communities_estimate",
+    "fact_author_coverage",
 ]
 
 
