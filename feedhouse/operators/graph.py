@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.operators.joins import BROADCAST_ROW_LIMIT
+from feedhouse.session import checkpoint_root
 
 DELETED = "[deleted]"
 
@@ -153,49 +153,61 @@ def similar_pairs_estimate(
     )
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node of an undirected edge list (columns a, b) with the
-    least node id of its component.
+    least node id of its component; rows with a null end are ignored.
 
-    Minimum-label propagation with pointer jumping: each round a node takes
-    the least label among itself and its neighbours, then the label of its
-    label, so labels travel along paths in about logarithmic rounds. Each
-    round is a join and an aggregate; the loop stops when no label changes.
+    Alternates two star contractions. The first links the larger neighbours
+    of every node to its least neighbour, the second links a node's smaller
+    neighbours to the least of them. Every component ends as a star around
+    its least node, after a number of rounds that grows with the logarithm
+    of the component, not with the length of its paths. The loop ends when a
+    round leaves the edges as they were and raises if ``max_rounds`` do not
+    suffice.
     """
-    # The edge list is read every round: materialise it once.
-    adj = _undirected(edges).distinct().checkpoint()
-    labels = adj.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint()
-    # One label per node: broadcast when the measured node count allows.
-    small = labels.count() <= BROADCAST_ROW_LIMIT
-    for i in range(max_rounds):
-        by_src = labels.withColumnRenamed("node", "src")
-        spread = (
-            adj.join(F.broadcast(by_src) if small else by_src, "src")
-            .groupBy("dst")
-            .agg(F.min("label").alias("_nl"))
-            .withColumnRenamed("dst", "node")
-        )
-        merged = labels.join(spread, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label")
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    alone = edges.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"))
+    links = (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))
+        .distinct()
+        .checkpoint()
+    )
+    before = _edge_digest(links)
+    for _ in range(max_rounds):
+        both = links.unionByName(links.select(F.col("near").alias("node"), F.col("node").alias("near")))
+        least = both.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
+        links = (
+            both.join(least, "node")
+            .where(F.col("near") > F.col("node"))
+            .select(F.col("near").alias("node"), F.col("least").alias("near"))
+            .distinct()
         )
-        jumped = (
-            merged.alias("m")
-            .join(merged.alias("p"), F.col("m.label") == F.col("p.node"), "left")
-            .select(F.col("m.node").alias("node"), F.least(F.col("m.label"), F.coalesce(F.col("p.label"), F.col("m.label"))).alias("label"))
+        least = links.groupBy("node").agg(F.min("near").alias("least"))
+        links = (
+            links.join(least, "node")
+            .where(F.col("near") != F.col("least"))
+            .select(F.col("near").alias("node"), F.col("least").alias("near"))
+            .unionByName(least.withColumnRenamed("least", "near"))
+            .distinct()
+            .checkpoint()
         )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels = jumped
-        if changed == 0:
+        after = _edge_digest(links)
+        if after == before:
             break
-    return labels
+        before = after
+    else:
+        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    labels = links.select("node", F.col("near").alias("label"))
+    roots = links.select(F.col("near").alias("node")).unionByName(alone)
+    return labels.unionByName(roots.select("node", F.col("node").alias("label"))).groupBy("node").agg(F.min("label").alias("label"))
+
+
+def _edge_digest(links: DataFrame) -> tuple:
+    """The number of edges and an order-free hash of them."""
+    h = F.xxhash64("node", "near")
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h.cast("decimal(38,0)"))).first())
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 1000) -> DataFrame:
@@ -265,5 +277,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
         ranks = new
         if change is not None and damping / (1 - damping) * change <= tol * (1 - damping) / n:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_rounds} steps")
     ranks = ranks.withColumnRenamed("src", "node")
     return ranks.join(nodes, "node").select(F.col("node").alias("subreddit_id"), "rank", "degree")

@@ -59,3 +59,28 @@ def test_empty_graph(spark):
     edges = spark.createDataFrame([], "a string, b string, w long")
     assert pagerank(edges).count() == 0
     assert connected_components(edges.select("a", "b")).count() == 0
+
+
+def test_long_path_is_one_component(spark):
+    import random
+
+    from feedhouse.operators.graph import connected_components
+
+    ids = list(range(1000))
+    random.Random(3).shuffle(ids)
+    path = [(a, b) for a, b in zip(ids, ids[1:])]
+    edges = spark.createDataFrame([*path, (5000, 5001), (7000, 7000), (None, 3)], "a long, b long")
+    labels = {r.node: r.label for r in connected_components(edges, max_rounds=20).collect()}
+    assert labels == {**{i: 0 for i in ids}, 5000: 5000, 5001: 5000, 7000: 7000}
+
+
+def test_unfinished_graph_loops_raise(spark):
+    import pytest
+
+    from feedhouse.operators.graph import connected_components, pagerank
+
+    edges = spark.createDataFrame([(i, i + 1, 1) for i in range(300)], "a long, b long, w long")
+    with pytest.raises(RuntimeError):
+        connected_components(edges.select("a", "b"), max_rounds=1)
+    with pytest.raises(RuntimeError):
+        pagerank(edges, tol=1e-12, max_rounds=10)
