@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.llm import bpe_codec, repeats, simhash, token_counts
+from feedhouse.llm import bpe_codec, decontaminate, license_scan, repeats, simhash, token_counts, top_k, url_filter
 from feedhouse.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
@@ -48,3 +48,45 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     found = repeats.remove_repeats(read_table(spark, root, "documents"), window=35)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scan_document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices in every document: how often the phrases
+    occur and where, and the labels of all that was found."""
+    found = license_scan.scan_licenses(read_table(spark, root, "documents"))
+    phrases = F.filter("spans", lambda s: s["exact"])
+
+    def labels(spans):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    starts = F.transform(phrases, lambda s: s["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels("spans").alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def benchmark_items_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items of which at least 80 % of the 5-word shingles occur in
+    a document."""
+    return decontaminate.contained_items(
+        read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), shingle_words=5, containment=0.8
+    )
+
+
+def judge_page_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, by rule or by the
+    standing of its host in the link graph."""
+    return url_filter.judge_pages(read_table(spark, root, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 vectors most like each of every fiftieth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return top_k.top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
