@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.llm import bpe_codec, decontaminate, license_scan, repeats, simhash, token_counts, top_k, url_filter
+from feedhouse.llm import bpe_codec, byte_model, decontaminate, license_scan, repeats, simhash, token_counts, top_k, url_filter
 from feedhouse.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
@@ -90,3 +90,11 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 5 vectors most like each of every fiftieth one."""
     vectors = read_table(spark, root, "embeddings")
     return top_k.top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model and word-frequency scores of every document, learned from
+    all but a seventh of them, which is held out to judge the model."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return byte_model.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
