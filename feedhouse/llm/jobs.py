@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.llm import bpe_codec, byte_model, decontaminate, license_scan, repeats, simhash, token_counts, top_k, url_filter
+from feedhouse.llm import bpe_codec, byte_model, decontaminate, license_scan, repeats, simhash, token_counts, top_k, toxicity, url_filter
 from feedhouse.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
@@ -98,3 +98,13 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return byte_model.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def score_document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the labels is held out of the
+    training, to judge the classifier."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.learn(docs, labels.where(~held_out))
+    scored = toxicity.score(docs.select("doc_id", "text"), model, column="score").drop("text")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

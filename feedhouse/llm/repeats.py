@@ -94,18 +94,18 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 35) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``text`` as it was (null:
-    empty), ``n_words``, ``removed`` (the repeats as word numbers, from the
-    first to the one after the last) and ``kept`` (the other words, joined by
-    one space).
+    """``docs`` with ``n_words``, ``removed`` (the repeats as word numbers, from
+    the first to the one after the last) and ``kept`` (the other words, joined
+    by one space). A null text becomes an empty one.
 
     Words are runs of anything but ASCII white space. Texts shorter than the
     window have no repeats. Every place of a repeated window loses its words,
     the first one too; repeated rows count as documents of their own, so
-    copies of a text remove each other's words. Other columns are left out.
+    copies of a text remove each other's words. Other columns pass through;
+    those named like a new one are replaced.
     """
-    rows = keyed(docs, doc_id, text)
-    found = attach(rows, repeated_windows(rows, window))
+    rows = keyed(docs, doc_id, text, others=True)
+    found = attach(rows, repeated_windows(rows.drop("row"), window))
 
     def cut():
         def work(both: pa.Array):
@@ -136,5 +136,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         T.StructField("removed", T.ArrayType(span, False), False),
         T.StructField("kept", T.StringType(), False),
     ]
-    both = found.select(F.col("row_id").alias("doc_id"), "text", F.struct("text", "places").alias("both"))
-    return add_columns(both, "both", fields, cut).select("doc_id", "text", "n_words", "removed", "kept")
+    both = found.select("row", "text", F.struct("text", "places").alias("both"))
+    new = {f.name for f in fields}
+    columns = [F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in new]
+    return add_columns(both, "both", fields, cut).select(*columns, *new)
