@@ -4,7 +4,7 @@ A window of ``window`` consecutive words is repeated if the same words occur
 at any other place, in the same document or another. Repeats are found by
 seed and extend. Each window has one anchor: of the runs of ``SEED_WORDS``
 words inside it, the one with the least hash (winnowing), so equal windows
-have equal anchors and about a tenth of all places carry one. Joining
+have equal anchors and about one place in thirteen carries one. Joining
 documents on anchors leaves those that occur elsewhere. Around these, a
 match is extended both ways, window by window, as far as the words agree;
 the union of the matching windows are the maximal repeats of at least
@@ -27,7 +27,7 @@ from feedhouse.llm.batches import add_columns, expand_rows
 from feedhouse.llm.rows import KEY, attach, keyed, same_row
 from feedhouse.llm.word_hashes import runs, words
 
-SEED_WORDS = 16
+SEED_WORDS = 10
 
 
 def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,8 +55,12 @@ def _places(name: str) -> list[T.StructField]:
 def _seen_again(places: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in more than one row, as one array of
     places for each document."""
-    again = places.groupBy(key).agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).select(key)
-    return places.join(again, key, "left_semi").groupBy(*KEY).agg(F.collect_set("place").alias("places"))
+    # Joined on another value than the counts are grouped by, so that both sides
+    # are shuffled for the join and Spark can split a hot key's rows over tasks.
+    other = F.col(key).bitwiseXOR(F.lit(1)).alias("other")
+    again = places.groupBy(key).agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).select(other)
+    found = places.select(*KEY, "place", other).join(again, "other", "left_semi")
+    return found.groupBy(*KEY).agg(F.collect_set("place").alias("places"))
 
 
 def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
@@ -74,7 +78,7 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
         return work
 
     def extended():
-        def work(texts: pa.Array, places: pa.Array):
+        def work(texts: pa.Array, row: pa.Array, places: pa.Array):
             out = []
             for text, known in zip(texts.cast(pa.binary()).to_pylist(), places):
                 hashes = words(text)[2]
@@ -87,10 +91,12 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
 
         return work
 
-    seeds = expand_rows(rows, ["text"], _places("seed"), anchor_places)
+    seeds = expand_rows(rows.drop("row"), ["text"], _places("seed"), anchor_places)
     candidates = _seen_again(seeds, "seed")
     texts = rows.join(candidates, same_row(rows, candidates)).select(*(rows[c] for c in rows.columns), candidates["places"])
-    return _seen_again(expand_rows(texts, ["text", "places"], _places("words_hash"), extended), "words_hash")
+    # ``row`` isn't needed here, but with it the texts are shuffled just as for
+    # the cut below, and Spark does that once for both.
+    return _seen_again(expand_rows(texts, ["text", "row", "places"], _places("words_hash"), extended), "words_hash")
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 35) -> DataFrame:
@@ -105,7 +111,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     those named like a new one are replaced.
     """
     rows = keyed(docs, doc_id, text, others=True)
-    found = attach(rows, repeated_windows(rows.drop("row"), window))
+    found = attach(rows, repeated_windows(rows, window))
 
     def cut():
         def work(both: pa.Array):
