@@ -81,8 +81,7 @@ def top_inner_products(
         rows = df.where(F.col(f"`{vec_id}`").isNotNull() & whole & (F.size(F.col(f"`{embedding}`")) > 0))
         return rows.select(F.col(f"`{vec_id}`").cast("long").alias("id"), v.alias("v"), F.size(F.col(f"`{embedding}`")).alias("dims"))
 
-    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
-        n = max(1, -(-rows.count() // size))
+    def blocks(rows: DataFrame, n: int, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), F.lit(n)).alias(name)
         return rows.groupBy("dims", block).agg(F.collect_list(F.struct("id", "v")).alias(f"{name}_rows"))
 
@@ -91,9 +90,11 @@ def top_inner_products(
     # A fixed number of candidates, spread by hash, serve as pivots.
     chosen = candidates.select("dims", "v").orderBy(F.xxhash64("id"), "v").limit(PIVOTS * 8).collect()
     pivots: dict[int, np.ndarray] = {d: np.array([r.v for r in chosen if r.dims == d][:PIVOTS]) for d in {r.dims for r in chosen}}
-    of_queries = blocks(asked, QUERY_BLOCK, "asked").withColumnRenamed("dims", "asked_dims")
-    of_candidates = blocks(candidates, CANDIDATE_BLOCK, "given")
+    asked_blocks, given_blocks = max(1, -(-asked.count() // QUERY_BLOCK)), max(1, -(-candidates.count() // CANDIDATE_BLOCK))
+    of_queries = blocks(asked, asked_blocks, "asked").withColumnRenamed("dims", "asked_dims")
+    of_candidates = blocks(candidates, given_blocks, "given")
     pairs = of_candidates.join(of_queries, F.col("dims") == F.col("asked_dims")).select("asked_rows", "given_rows")
+    pairs = pairs.repartition(asked_blocks * given_blocks)  # a task for each
 
     def search(batches):
         for batch in batches:
