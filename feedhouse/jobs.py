@@ -364,8 +364,8 @@ def approx_top_authors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reply_thread_depth(spark: SparkSession, root: str) -> DataFrame:
-    """Comment threads per submission with their size and known depth."""
-    return reports.reply_thread_depth(_posts(spark, root))
+    """Comments, unanswered parents and greatest reply depth of each comment thread."""
+    return reports.reply_thread_depth(read_table(spark, root, "comment_rows"))
 
 
 def stratified_post_sample(spark: SparkSession, root: str) -> DataFrame:
@@ -428,7 +428,7 @@ def community_author_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_communities_estimate(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of communities (each with at least ``min_authors`` authors) whose estimated Jaccard
+    """Pairs of communities (each with at least ``min_authors`` authors) whose Jaccard
     similarity is at least ``threshold``.
     """
     return graph.similar_pairs_estimate(_posts(spark, root))

@@ -111,16 +111,18 @@ def similar_pairs_estimate(
     rows_per_band: int = 3,
 ) -> DataFrame:
     """Pairs of communities (each with at least ``min_authors`` authors)
-    whose estimated Jaccard similarity is at least ``threshold``.
+    whose Jaccard similarity is at least ``threshold``.
 
-    With k = ``bands * rows_per_band`` = 300 hashes the estimate's standard
-    error is at most 0.029, so 0.1 is 3.5 standard errors; a pair with
-    similarity 0.6 shares a whole band with probability
-    1 - (1 - 0.6^3)^100, above 1 - 1e-10. Candidates are pairs sharing a
-    band bucket; the estimate is the fraction of equal signature values.
+    Candidates are pairs that share a whole band of their signatures, which
+    a pair with similarity 0.6 does with probability 1 - (1 - 0.6^3)^100,
+    above 1 - 1e-10. Those whose signatures agree in too few places are left
+    out: with k = ``bands * rows_per_band`` = 300 hashes the standard error is
+    at most 0.029, and the margin is 0.2. The others' shared authors are
+    counted, so the similarity returned is exact; only a pair's being found
+    is a matter of chance.
     """
     k = bands * rows_per_band
-    sigs = minhash_signatures(author_sets(posts), k).where(F.col("n") >= min_authors).select("subreddit_id", "sig")
+    sigs = minhash_signatures(author_sets(posts), k).where(F.col("n") >= min_authors)
     band_keys = sigs.select(
         "subreddit_id",
         F.posexplode(
@@ -140,15 +142,26 @@ def similar_pairs_estimate(
         .select("community_a", "community_b")
         .distinct()
     )
-    sa = sigs.select(F.col("subreddit_id").alias("community_a"), F.col("sig").alias("_sa"))
-    sb = sigs.select(F.col("subreddit_id").alias("community_b"), F.col("sig").alias("_sb"))
+    sa = sigs.select(F.col("subreddit_id").alias("community_a"), F.col("sig").alias("_sa"), F.col("n").alias("_na"))
+    sb = sigs.select(F.col("subreddit_id").alias("community_b"), F.col("sig").alias("_sb"), F.col("n").alias("_nb"))
     equal = F.aggregate(
         F.zip_with("_sa", "_sb", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, v: acc + v
     )
-    return (
+    likely = (
         candidates.join(sa, "community_a")
         .join(sb, "community_b")
-        .select("community_a", "community_b", (equal / F.lit(float(k))).alias("jaccard_estimate"))
+        .where(equal / F.lit(float(k)) >= threshold - 0.2)
+        .select("community_a", "community_b", "_na", "_nb")
+    )
+    authors = author_sets(posts)
+    return (
+        likely.join(authors.withColumnRenamed("subreddit_id", "community_a"), "community_a")
+        .join(authors.withColumnRenamed("subreddit_id", "community_b"), ["community_b", "author"])
+        .groupBy("community_a", "community_b", "_na", "_nb")
+        .agg(F.count(F.lit(1)).alias("_shared"))
+        .select(
+            "community_a", "community_b", (F.col("_shared") / (F.col("_na") + F.col("_nb") - F.col("_shared"))).alias("jaccard_estimate")
+        )
         .where(F.col("jaccard_estimate") >= threshold)
     )
 

@@ -56,6 +56,15 @@ class LoadResult:
     rejected: DataFrame | None = field(default=None, repr=False)
 
 
+class NightlyRunError(RuntimeError):
+    """A step of the nightly run failed; ``finished`` has the outcomes of the
+    steps before it, and the cause is the step's own error."""
+
+    def __init__(self, finished: list[LoadResult]):
+        super().__init__(f"nightly run stopped after {[r.target for r in finished]}")
+        self.finished = finished
+
+
 class LoadCheckError(RuntimeError):
     """A target's row count after loading differs from the rows written."""
 
@@ -146,10 +155,55 @@ def _max_seq_id(wh: Warehouse) -> int:
     return int(value or 0)
 
 
-def _number_posts(staged: DataFrame, seed: int) -> DataFrame:
+# A fact load's keyed rows and their files, kept until every file is logged.
+PENDING, PENDING_FILES = "post_fact_pending", "post_fact_pending_files"
+
+
+def _plan_posts(wh: Warehouse, landed: DataFrame) -> None:
+    """Stage unloaded post rows, fix their keys and write both down, so that
+    the load can be finished from there whenever it stops."""
+    staged = wh.replace(
+        STAGING["post_fact"], stage_posts(_unlogged(wh, landed, "post_fact")).withColumn("_day", S.timestamp_to_date("stamp"))
+    )
     ordered = staged.withColumn("_kind_rank", F.when(F.col("kind") == "submission", 0).otherwise(1))
-    keyed = dense_keys(ordered, ["_kind_rank", "stamp", "file_name"], "row_index", seed)
-    return keyed.withColumn("created_date", S.timestamp_to_date("created_ts")) if "created_ts" in keyed.columns else keyed
+    keyed = dense_keys(ordered, ["_day", "_kind_rank", "stamp", "file_name"], "row_index", _max_seq_id(wh))
+    wh.replace(PENDING, keyed.select(*POST_FACT_COLUMNS, "_day"), partition_by=["_day"])
+    # Written last: without its files, a batch isn't pending.
+    wh.replace(PENDING_FILES, staged.select("_day", "file_name").distinct())
+
+
+def _append_pending(wh: Warehouse, resuming: bool) -> None:
+    """Append the pending rows day by day, logging each day's files before
+    the next. When ``resuming``, rows whose keys the fact holds are left out,
+    so a stop at any point neither loses nor repeats rows."""
+    if not (wh.exists(PENDING) and wh.exists(PENDING_FILES)):
+        return
+    left = wh.table(PENDING_FILES).join(wh.logged_files("post_fact"), "file_name", "left_anti")
+    if resuming:
+        left = wh.replace("stg_post_resumed_files", left)
+    for (day,) in left.select("_day").distinct().orderBy("_day").collect():
+        rows = wh.table(PENDING).where(F.col("_day") == F.lit(day)).select(*POST_FACT_COLUMNS)
+        if resuming and wh.exists("post_fact"):
+            first = rows.agg(F.min("seq_id")).first()[0] or 0
+            held = wh.table("post_fact").where(F.col("seq_id") >= first).select("seq_id")
+            rows = wh.replace("stg_post_resumed", rows.join(held, "seq_id", "left_anti").select(*POST_FACT_COLUMNS))
+        wh.append("post_fact", rows)
+        wh.log_files(wh.table(PENDING_FILES).where(F.col("_day") == F.lit(day)), "post_fact", distinct=False)
+
+
+def _load_posts(wh: Warehouse, landed: DataFrame) -> LoadResult:
+    _append_pending(wh, resuming=True)
+    seed, before = _max_seq_id(wh), wh.count("post_fact") if wh.exists("post_fact") else 0
+    _plan_posts(wh, landed)
+    _append_pending(wh, resuming=False)
+    if not wh.exists("post_fact"):
+        wh.append("post_fact", wh.table(PENDING).select(*POST_FACT_COLUMNS))
+    return LoadResult(
+        target="post_fact",
+        output=wh.table("post_fact").where(F.col("seq_id") > seed),
+        rows_after=_check_count(wh, "post_fact", before + wh.count(PENDING)),
+        files_loaded=wh.count(PENDING_FILES),
+    )
 
 
 def load_post_fact(wh: Warehouse, post_rows: DataFrame, day: date | None = None) -> LoadResult:
@@ -158,21 +212,12 @@ def load_post_fact(wh: Warehouse, post_rows: DataFrame, day: date | None = None)
     Keys continue from the largest existing ``seq_id``, numbering
     submissions before comments, then by stamp, file name and row index.
     Identical rows in different files stay separate observations. ``day``
-    defaults to today (UTC).
+    defaults to today (UTC). A load that stopped earlier is finished first.
     """
     day = day or _today()
-    on_day = post_rows.where(S.timestamp_to_date(S.stamp_from_file_name("file_name")) == F.lit(day))
-    staged = wh.replace(STAGING["post_fact"], stage_posts(_unlogged(wh, on_day, "post_fact")))
-    seed = _max_seq_id(wh)
-    rows = _number_posts(staged, seed).select(*POST_FACT_COLUMNS)
-    before = wh.count("post_fact") if wh.exists("post_fact") else 0
-    wh.append("post_fact", rows)
-    outcome = staged.agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("rows")).first()
-    files_loaded = int(outcome["files"])
-    added = wh.table("post_fact").where(F.col("seq_id") > seed)
-    rows_after = _check_count(wh, "post_fact", before + int(outcome["rows"]))
-    wh.log_files(staged, "post_fact")
-    return LoadResult(target="post_fact", output=added, rows_after=rows_after, files_loaded=files_loaded)
+    # The text test reaches the Parquet scan; the stamp decides.
+    named = F.col("file_name").contains(day.strftime("%Y_%m_%d-"))
+    return _load_posts(wh, post_rows.where(named & (S.timestamp_to_date(S.stamp_from_file_name("file_name")) == F.lit(day))))
 
 
 def load_post_fact_compat(wh: Warehouse, post_rows: DataFrame, comment_day: str = "2021_10_10") -> LoadResult:
@@ -199,37 +244,11 @@ def backfill_post_fact(wh: Warehouse, post_rows: DataFrame) -> LoadResult:
     All unloaded files are staged and numbered in one pass, ordering by
     stamp day first, so each day's keys continue from the previous day's
     largest key exactly as day-by-day loads would. Each day is then appended
-    and its files logged before the next day starts; a restart re-stages
-    only the files not yet logged and continues from the largest key, which
-    gives the same rows and keys as an uninterrupted run.
+    and its files logged before the next day starts. A run that stopped at
+    any point is finished first, with the keys it had fixed, which gives the
+    same rows and keys as an uninterrupted run.
     """
-    seed = _max_seq_id(wh)
-    day = S.timestamp_to_date(S.stamp_from_file_name("file_name"))
-    fresh = _unlogged(wh, post_rows.where(day.isNotNull()), "post_fact")
-    staged = wh.replace(STAGING["post_fact"], stage_posts(fresh).withColumn("_day", S.timestamp_to_date("stamp")))
-    ordered = staged.withColumn("_kind_rank", F.when(F.col("kind") == "submission", 0).otherwise(1))
-    # Keyed rows are laid out by day, so each day's append reads its own folder.
-    keyed = wh.replace(
-        "stg_post_keyed",
-        dense_keys(ordered, ["_day", "_kind_rank", "stamp", "file_name"], "row_index", seed).select(
-            *POST_FACT_COLUMNS, "_day"
-        ),
-        partition_by=["_day"],
-    )
-    day_files = wh.replace("stg_post_files", staged.select("_day", "file_name").distinct())
-    before = wh.count("post_fact") if wh.exists("post_fact") else 0
-    days = [r[0] for r in day_files.select("_day").distinct().orderBy("_day").collect()]
-    for d in days:
-        wh.append("post_fact", keyed.where(F.col("_day") == F.lit(d)).select(*POST_FACT_COLUMNS))
-        wh.log_files(day_files.where(F.col("_day") == F.lit(d)), "post_fact", distinct=False)
-    files_loaded = day_files.count()
-    rows_after = _check_count(wh, "post_fact", before + keyed.count())
-    return LoadResult(
-        target="post_fact",
-        output=wh.table("post_fact").where(F.col("seq_id") > seed),
-        rows_after=rows_after,
-        files_loaded=files_loaded,
-    )
+    return _load_posts(wh, post_rows.where(S.stamp_from_file_name("file_name").isNotNull()))
 
 
 # --- authors -----------------------------------------------------------------------------
@@ -302,9 +321,10 @@ def nightly_warehouse_run(
 ) -> list[LoadResult]:
     """Run the user, community, post and author loads in dependency order.
 
-    The first failing step raises after the outcomes so far; its target is
-    untouched because every load writes its result durably before replacing
-    the target, and later steps do not run.
+    The first failing step raises :class:`NightlyRunError`, which holds the
+    outcomes so far. Later steps do not run. A dimension that could not be
+    written keeps its old rows, and a fact load that stopped is finished by
+    the next one.
     """
     steps = [
         lambda: load_user_dimension(wh, user_rows, as_of),
@@ -314,7 +334,10 @@ def nightly_warehouse_run(
     ]
     results: list[LoadResult] = []
     for step in steps:
-        results.append(step())
+        try:
+            results.append(step())
+        except Exception as error:
+            raise NightlyRunError(results) from error
     return results
 
 

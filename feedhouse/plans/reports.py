@@ -17,6 +17,7 @@ from feedhouse.functions import scalars as S
 from feedhouse.operators.joins import join_small
 from feedhouse.operators.ordered import previous_value, running_total
 from feedhouse.operators.staging import arrival_key
+from feedhouse.session import checkpoint_root
 
 DELETED = "[deleted]"
 
@@ -280,36 +281,52 @@ def submission_score_trajectory(posts: DataFrame) -> DataFrame:
     )
 
 
-def reply_thread_depth(posts: DataFrame) -> DataFrame:
-    """Comment threads per submission with their size and known depth.
+def reply_thread_depth(landed: DataFrame) -> DataFrame:
+    """Size and depth of each comment thread, from landed comment rows with
+    their own ids.
 
-    A thread is the submission named in a comment's link URL
-    (``/comments/<id>/``). Comments whose parent is the submission
-    (``t3_``) are at depth 1; comments answering another comment (``t1_``)
-    are at least at depth 2. Landed comment rows carry no id of their own,
-    so a ``t1_`` parent cannot be followed further: ``min_depth`` is the
-    depth the landed rows prove.
+    Rows with the same id are one comment with its latest values; a row
+    without an id is a comment of its own. A comment is one deeper than the
+    one it answers, at depth 2 if that never landed, and at depth 1 if it
+    answers the submission. Comments in a loop of parents have no depth.
+
+    Every round doubles how far up each comment has looked, so the number of
+    rounds grows with the logarithm of the deepest exchange.
     """
-    comments = posts.where(F.col("kind") == "comment").withColumn(
-        "thread", F.regexp_extract("post_url", r"/comments/([^/]+)", 1)
-    )
-    return (
-        comments.where(F.col("thread") != "")
-        .groupBy("thread")
-        .agg(
-            F.min_by("subreddit_id", arrival_key()).alias("subreddit_id"),
-            F.count(F.lit(1)).alias("comments"),
-            _count_if(F.col("parent_id").startswith("t3_")).alias("top_level"),
-            _count_if(F.col("parent_id").startswith("t1_")).alias("replies"),
-            F.count_distinct(F.when(F.col("parent_id").startswith("t1_"), F.col("parent_id"))).alias(
-                "replied_comments"
-            ),
-            F.count_distinct(real_author()).alias("participants"),
+    checkpoint_root(landed.sparkSession)
+    rows = landed.dropDuplicates(["file_name", "_c0"]).withColumn("row_index", F.col("_c0").cast("bigint"))
+    rows = rows.withColumn("stamp", S.stamp_from_file_name("file_name"))
+    values = F.struct("link_id", "parent_id")
+    named = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.max_by(values, arrival_key()).alias("v")).select("id", "v.*")
+    comments = named.unionByName(rows.where(F.col("id").isNull()).select("id", "link_id", "parent_id"))
+    answers = F.col("parent_id").startswith("t1_")
+    parents = named.select(F.col("id").alias("up"))
+    comments = comments.withColumn("up", F.when(answers, F.substring("parent_id", 4, 1 << 30)))
+    known = comments.join(parents.withColumn("landed", F.lit(True)), "up", "left").select(
+        "id",
+        "link_id",
+        F.coalesce(F.col("parent_id").startswith("t3_"), F.lit(False)).alias("top_level"),
+        (F.col("up").isNotNull() & F.col("landed").isNull()).alias("missing"),
+        F.when(F.col("landed"), F.col("up")).alias("up"),
+        # depth below ``up``, or below nothing once ``up`` is null
+        F.when(F.col("up").isNotNull() & F.col("landed").isNull(), 2).otherwise(1).cast("bigint").alias("depth"),
+    ).checkpoint()
+    for _ in range(known.count().bit_length() + 1):
+        climbing = known.where(F.col("up").isNotNull())
+        if climbing.isEmpty():
+            break
+        above = known.where(F.col("id").isNotNull()).select(
+            F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more")
         )
-        .withColumn(
-            "min_depth",
-            F.when(F.col("replies") > 0, 2).when(F.col("top_level") > 0, 1).otherwise(0).cast("int"),
+        climbed = climbing.join(above, "up").select(
+            "id", "link_id", "top_level", "missing", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth")
         )
+        known = known.where(F.col("up").isNull()).unionByName(climbed).checkpoint()
+    return known.groupBy("link_id").agg(
+        F.count(F.lit(1)).alias("comments"),
+        _count_if(F.col("top_level")).alias("top_level"),
+        _count_if(F.col("missing")).alias("missing_parents"),
+        F.max(F.when(F.col("up").isNull(), F.col("depth"))).alias("depth"),
     )
 
 

@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions import scalars as S
 
-LISTING_SCHEMA = "struct<data: struct<children: array<struct<kind: string, data: map<string, string>>>>>"
+# Children are first read as text, one by one, so that a malformed one doesn't
+# take its neighbours with it.
+LISTING_SCHEMA = "struct<data: struct<children: array<string>>>"
+CHILD_SCHEMA = "struct<kind: string, data: map<string, string>>"
 
 # Landed column <- record field, per entity, in landed column order.
 USER_FIELDS = [
@@ -99,10 +102,14 @@ def rejection_reason(status: Column | str = "status", body: Column | str = "body
     """
     st = F.col(status) if isinstance(status, str) else status
     b = F.col(body) if isinstance(body, str) else body
-    children = F.json_array_length(F.get_json_object(b, "$.data.children"))
+    # The parser stops after the first document; inside brackets, and as a
+    # field, what follows it no longer parses.
+    document = F.try_parse_json(F.concat(F.lit('{"page":'), b, F.lit("}")))
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    children = F.try_variant_get(document, "$.page.data.children", "array<variant>")
     return (
         F.when(st.isNull() | (st != 200), F.lit("status"))
-        .when(F.try_parse_json(b).isNull(), F.lit("not_json"))
+        .when(document.isNull() | ~F.coalesce(alone, F.lit(False)), F.lit("not_json"))
         .when(children.isNull(), F.lit("no_children"))
     )
 
@@ -121,14 +128,15 @@ def valid_pages(pages: DataFrame) -> DataFrame:
 
 
 def records(pages: DataFrame) -> DataFrame:
-    """One row per child of each valid page, with its position and the
-    record as a text map."""
+    """One row per child of each valid page that is a record, with its
+    position among the page's children and the record as a text map."""
     parsed = valid_pages(pages).select(
         "page_id", "entity", "feed", "fetched_at", F.from_json("body", LISTING_SCHEMA).alias("doc")
     )
-    return parsed.select(
-        "page_id", "entity", "feed", "fetched_at", F.posexplode("doc.data.children").alias("row_index", "child")
-    ).select("page_id", "entity", "feed", "fetched_at", F.col("row_index").cast("bigint"), F.col("child.data").alias("rec"))
+    page = ["page_id", "entity", "feed", "fetched_at"]
+    children = parsed.select(*page, F.posexplode("doc.data.children").alias("row_index", "child"))
+    read = children.select(*page, F.col("row_index").cast("bigint"), F.from_json("child", CHILD_SCHEMA).alias("child"))
+    return read.select(*page, "row_index", F.col("child.data").alias("rec")).where(F.col("rec").isNotNull())
 
 
 def _epoch_text(v: Column) -> Column:

@@ -5,10 +5,10 @@ under one root path. Table names follow the star schema: ``user_dim``,
 ``community_dim``, ``post_fact``, ``author`` and ``load_log``, with staging
 tables ``stg_user``, ``stg_community``, ``stg_post`` and ``stg_author``.
 
-Spark refuses to overwrite a Parquet table from a plan that reads it, so a
-derived table is published in two steps: the result is first written
-durably to a side table, then copied over the target, and the side table is
-dropped only once the copy succeeded.
+A derived table is published by writing its new version to a folder of its
+own and then pointing the table at that folder, which is one change in the
+catalog: readers see all old rows or all new ones, and a failed write leaves
+the table as it was. Old versions stay on disk until they are cleaned up.
 
 The dimensions are stored bucketed (and sorted) by ``id``: merges join and
 aggregate them on ``id``, and a bucketed scan already has that
@@ -55,15 +55,16 @@ class Warehouse:
         """Scan a table (the session's current database is left alone)."""
         return self.spark.table(self.name(table))
 
-    def _writer(self, table: str, df: DataFrame) -> DataFrameWriter:
+    def _writer(self, table: str, df: DataFrame, buckets: int | None = None) -> DataFrameWriter:
         column = BUCKETED.get(table)
-        if column and self.buckets > 0 and column in df.columns:
+        buckets = self.buckets if buckets is None else buckets
+        if column and buckets > 0 and column in df.columns:
             # One task per bucket writes one file per bucket, instead of every
             # task writing a file for every bucket.
             return (
-                df.repartition(self.buckets, column)
+                df.repartition(buckets, column)
                 .write.format("parquet")
-                .bucketBy(self.buckets, column)
+                .bucketBy(buckets, column)
                 .sortBy(column)
             )
         return df.write.format("parquet")
@@ -87,26 +88,40 @@ class Warehouse:
         if not self.exists(table):
             self._writer(table, self.spark.createDataFrame([], schema)).saveAsTable(self.name(table))
 
+    def _bucket_count(self, table: str) -> int:
+        rows = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)}").where("col_name = 'Num Buckets'").collect()
+        return int(rows[0]["data_type"]) if rows else 0
+
     def publish(self, table: str, df: DataFrame, replace_schema: bool = False) -> DataFrame:
         """Replace all rows of ``table`` with ``df``, which may read ``table``.
 
-        The result is materialised in a side table first, so the target is
-        only touched once the new rows are durable; a failure while copying
-        leaves the side table in place for recovery. ``replace_schema``
-        lets the result's schema replace the target's.
+        The new version is written in full before the table is pointed at it.
+        ``replace_schema`` lets the result's schema replace the target's: the
+        table is then swapped for a new one, and put back if that fails.
         """
-        side = f"{table}__next_{uuid.uuid4().hex[:8]}"
-        self._writer(table, df).mode("overwrite").saveAsTable(self.name(side))
-        self._refresh(side)
-        written = self.table(side)
-        self.last_published_rows = written.count()
-        if self.exists(table) and replace_schema:
-            self._writer(table, written).mode("overwrite").saveAsTable(self.name(table))
-        elif self.exists(table):
-            written.select(*self.table(table).columns).write.insertInto(self.name(table), overwrite=True)
+        version = f"{table}__{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/versions/{version}"
+        old = self.exists(table)
+        if old and not replace_schema:
+            df = df.select(*(F.col(f.name).cast(f.dataType) for f in self.table(table).schema))
+            writer = self._writer(table, df, self._bucket_count(table))
+        else:
+            writer = self._writer(table, df)
+        writer.option("path", folder).saveAsTable(self.name(version))
+        self.last_published_rows = self.count(version)
+        if old and not replace_schema:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+            self.spark.sql(f"DROP TABLE {self.name(version)}")  # only the name: the files belong to ``table`` now
+        elif old:
+            before = f"{table}__before_{uuid.uuid4().hex[:12]}"
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(before)}")
+            try:
+                self.spark.sql(f"ALTER TABLE {self.name(version)} RENAME TO {self.name(table)}")
+            except Exception:
+                self.spark.sql(f"ALTER TABLE {self.name(before)} RENAME TO {self.name(table)}")
+                raise
         else:
-            self._writer(table, written).saveAsTable(self.name(table))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(side)}")
+            self.spark.sql(f"ALTER TABLE {self.name(version)} RENAME TO {self.name(table)}")
         self._refresh(table)
         return self.table(table)
 

@@ -87,8 +87,8 @@ def _max_key(wh: Warehouse) -> int:
 def append_post_batch(spark: SparkSession, wh: Warehouse, checkpoint: str, batch: DataFrame, batch_id: int) -> None:
     """Append one micro-batch of landed post rows to ``post_fact`` exactly once.
 
-    Files the load log already lists for ``post_fact`` are dropped; the rest
-    are staged and numbered from the current largest key. The batch's key
+    Files that another load has logged for ``post_fact`` are dropped, as are
+    rows that an earlier micro-batch appended; the rest are staged and numbered from the current largest key. The batch's key
     seed and row count go to ``post_stream_batches`` before the rows are
     appended, and the files are logged after. A replay of the same batch
     finds its record: if the fact already reaches the recorded last key only
@@ -100,8 +100,13 @@ def append_post_batch(spark: SparkSession, wh: Warehouse, checkpoint: str, batch
         "post_stream_batches",
         spark.createDataFrame([], "checkpoint string, batch_id bigint, seed bigint, rows bigint").schema,
     )
-    fresh = batch.join(wh.logged_files("post_fact"), "file_name", "left_anti")
-    staged = wh.replace("stg_post_stream", stage_posts(fresh))
+    wh.create_if_absent("post_stream_rows", "checkpoint string, batch_id bigint, file_name string, row_index bigint")
+    streamed = wh.table("post_stream_rows").where(F.col("checkpoint") == checkpoint)
+    # A file can arrive in parts: those this stream has begun are told apart by row.
+    elsewhere = wh.logged_files("post_fact").join(streamed, "file_name", "left_anti")
+    seen = streamed.where(F.col("batch_id") < batch_id).select("file_name", "row_index")
+    fresh = stage_posts(batch.join(elsewhere, "file_name", "left_anti")).join(seen, ["file_name", "row_index"], "left_anti")
+    staged = wh.replace("stg_post_stream", fresh)
     n = staged.count()
     if n == 0:
         return
@@ -119,6 +124,9 @@ def append_post_batch(spark: SparkSession, wh: Warehouse, checkpoint: str, batch
         )
     else:
         seed = int(record["seed"])
+    if record is None or streamed.where(F.col("batch_id") == batch_id).isEmpty():
+        keys = staged.select(F.lit(checkpoint).alias("checkpoint"), F.lit(batch_id).cast("bigint").alias("batch_id"), "file_name", "row_index")
+        wh.append("post_stream_rows", keys)
     if record is None or _max_key(wh) < seed + n:
         ordered = staged.withColumn("_kind_rank", F.when(F.col("kind") == "submission", 0).otherwise(1))
         rows = dense_keys(ordered, ["_kind_rank", "stamp", "file_name"], "row_index", seed)

@@ -122,3 +122,16 @@ def test_stratified_sample_sizes_and_membership(spark, odd, posts):
         p = staged[(r.file_name, r.row_index)]
         for col in ("subreddit_id", "kind", "author", "post_text", "score", "created_ts"):
             assert r[col] == p[col]
+
+
+def test_similar_pairs_near_the_thresholds(spark):
+    # Made-up author sets: 400 pairs of communities of 8 authors each that
+    # share 6 (Jaccard 0.6) and 400 that share 4 (Jaccard 1/3).
+    rows, want = [], {}
+    for i in range(800):
+        shared = 6 if i < 400 else 4
+        rows += [(f"a{i}", f"p{i}_{j}") for j in range(8)] + [(f"b{i}", f"p{i}_{j}") for j in range(8 - shared, 16 - shared)]
+        if shared == 6:
+            want[f"a{i}", f"b{i}"] = 0.6
+    df = spark.createDataFrame(rows, "subreddit_id string, author string")
+    assert {(r.community_a, r.community_b): r.jaccard_estimate for r in similar_pairs_estimate(df).collect()} == want

@@ -117,3 +117,28 @@ def test_field_drift_matches_python_reading(spark, odd):
     want = sorted((e, f, records[e], n, nulls[(e, f)]) for (e, f), n in present.items())
     got = sorted(tuple(r) for r in jobs.listing_field_drift(spark, odd).collect())
     assert got == want
+
+
+def test_malformed_pages_and_children(spark):
+    # Deliberately corrupted pages, made up for this test.
+    import datetime as dt
+
+    from feedhouse.sources.listings import quarantine_pages, records
+
+    good = '{"kind":"t5","data":{"id":"a"}}'
+    bodies = {
+        1: '{"data":{"children":[%s]}} stray' % good,
+        2: '{"data":{"children":"[1]"}}',
+        3: '{"data":{"children":[%s, 7, null, "x", %s]}}' % (good, good),
+        4: '{"data":{"children":[]}}',
+        5: '{"data":{"children":[]}}, {}',
+        6: "",
+        7: '{"data":{"children":[]}}] x',
+    }
+    pages = spark.createDataFrame(
+        [(i, "community", "new", dt.datetime(2021, 10, 1), 200, b) for i, b in bodies.items()],
+        "page_id long, entity string, feed string, fetched_at timestamp, status int, body string",
+    )
+    reasons = {r.page_id: r.reason for r in quarantine_pages(pages).collect()}
+    assert reasons == {1: "not_json", 2: "no_children", 5: "not_json", 6: "not_json", 7: "not_json"}
+    assert sorted((r.page_id, r.row_index) for r in records(pages).collect()) == [(3, 0), (3, 4)]

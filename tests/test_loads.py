@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedhouse import jobs
@@ -81,9 +82,9 @@ def test_failed_step_leaves_target_and_stops_later_steps(spark, odd):
             dt.date(2021, 10, 31), dt.date(2021, 10, 10),
         )
         raised = False
-    except Exception:
-        raised = True
-    assert raised
+    except loads.NightlyRunError as error:
+        raised, finished = True, [r.target for r in error.finished]
+    assert raised and finished == ["user_dim"]
     assert rows(wh.table("community_dim")) == communities_before
     assert wh.count("post_fact") == facts_before
     assert not wh.exists("author")
@@ -98,3 +99,42 @@ def test_every_incoming_id_appears_once(spark, odd):
     logged = {r.file_name for r in read_table(spark, odd, "load_log").where(F.col("target") == "user_dim").collect()}
     fresh = {r.id for r in user_rows.where(~F.col("file_name").isin(list(logged)) & F.col("id").isNotNull()).collect()}
     assert all(counts[i] == 1 for i in fresh)
+
+
+def stop_at(monkeypatch, wh, method, table, after):
+    """Make the warehouse fail once around a call for ``table``."""
+    real = getattr(wh, method)
+
+    def failing(name, *args, **kwargs):
+        out = real(name, *args, **kwargs) if after or name != table else None
+        if name == table:
+            monkeypatch.setattr(wh, method, real)
+            raise RuntimeError("stopped")
+        return out
+
+    monkeypatch.setattr(wh, method, failing)
+
+
+@pytest.mark.parametrize(("table", "after"), [("post_fact", False), ("post_fact", True), ("load_log", False), ("load_log", True)])
+def test_fact_loads_stopped_anywhere_equal_uninterrupted(spark, odd, monkeypatch, table, after):
+    post_rows = read_table(spark, odd, "post_rows").where(
+        F.col("file_name").contains("2021_10_10") | F.col("file_name").contains("2021_10_11")
+    )
+    full, stopped = (jobs.new_warehouse(spark, odd, f"test_stop_{n}", tables=("post_fact", "load_log")) for n in ("a", "b"))
+    loads.backfill_post_fact(full, post_rows)
+    stop_at(monkeypatch, stopped, "append", table, after)
+    with pytest.raises(RuntimeError):
+        loads.load_post_fact(stopped, post_rows, dt.date(2021, 10, 10))
+    loads.backfill_post_fact(stopped, post_rows)
+    assert rows(stopped.table("post_fact")) == rows(full.table("post_fact"))
+
+
+def test_failed_publish_keeps_every_old_row(spark, odd):
+    wh = jobs.new_warehouse(spark, odd, "test_publish", tables=("user_dim",))
+    before = rows(wh.table("user_dim"))
+    broken = wh.table("user_dim").withColumn("id", F.when(F.rand() >= 0, F.raise_error(F.lit("fails while writing"))))
+    with pytest.raises(Exception):
+        wh.publish("user_dim", broken)
+    assert rows(wh.table("user_dim")) == before
+    wh.publish("user_dim", wh.table("user_dim").where("id is not null"))
+    assert rows(wh.table("user_dim")) == [r for r in before if r[0] is not None]

@@ -1,37 +1,47 @@
-"""Comment threads per submission, checked on hand-built rows."""
+"""Comment threads on hand-built rows, against their depths worked out by hand."""
 
 from __future__ import annotations
 
-import datetime as dt
-
+from feedhouse import jobs
 from feedhouse.plans.reports import reply_thread_depth
+from feedhouse.sources.tables import read_table
 
-T = dt.datetime(2021, 10, 10, tzinfo=dt.timezone.utc)
-URL = "https://forum.example/r/{c}/comments/{s}/title/"
 
+def comment(i, cid, parent, link, file="thread_comments_2021_10_10-01_00_00_AM.csv"):
+    return (file, str(i), cid, link, parent)
 
-def rows(spark):
-    # Made-up comment rows: two threads, a deleted author, a reply, a
-    # submission row that must be ignored and a comment without a thread.
-    data = [
-        ("comments_a.csv", 0, T, "comment", "ann", URL.format(c="x", s="s1"), "t3_s1", "t5_x"),
-        ("comments_a.csv", 1, T, "comment", "bob", URL.format(c="x", s="s1"), "t1_c9", "t5_x"),
-        ("comments_a.csv", 2, T, "comment", "[deleted]", URL.format(c="x", s="s1"), "t1_c9", "t5_x"),
-        ("comments_a.csv", 3, T, "comment", "ann", URL.format(c="y", s="s2"), "t3_s2", "t5_y"),
-        ("new_submission_b.csv", 0, T, "submission", "cy", URL.format(c="x", s="s1"), "n/a_submissions", "t5_x"),
-        ("comments_a.csv", 4, T, "comment", "dee", "https://img.example/picture.jpg", "t1_c1", "t5_z"),
-    ]
-    return spark.createDataFrame(
-        data,
-        "file_name string, row_index bigint, stamp timestamp, kind string, author string, post_url string, "
-        "parent_id string, subreddit_id string",
-    )
+
+def threads(spark, rows):
+    df = spark.createDataFrame(rows, "file_name string, _c0 string, id string, link_id string, parent_id string")
+    return {r.link_id: tuple(r)[1:] for r in reply_thread_depth(df).collect()}
 
 
 def test_threads(spark):
-    got = {r.thread: r.asDict() for r in reply_thread_depth(rows(spark)).collect()}
-    assert set(got) == {"s1", "s2"}
-    s1 = got["s1"]
-    assert (s1["comments"], s1["top_level"], s1["replies"], s1["replied_comments"], s1["participants"]) == (3, 1, 2, 1, 2)
-    assert s1["min_depth"] == 2 and s1["subreddit_id"] == "t5_x"
-    assert (got["s2"]["comments"], got["s2"]["min_depth"]) == (1, 1)
+    # Made-up comments: a long exchange, an answer to a comment that never
+    # landed, a loop, comments without id or parent, and a later version.
+    chain = [comment(i, f"c{i}", f"t1_c{i - 1}" if i else "t3_s1", "t3_s1") for i in range(300)]
+    rows = [
+        *chain,
+        chain[5],
+        comment(400, "m", "t1_gone", "t3_s2"),
+        comment(401, None, "t1_m", "t3_s2"),
+        comment(402, "x", "t1_y", "t3_s3"),
+        comment(403, "y", "t1_x", "t3_s3"),
+        comment(404, None, None, None),
+        comment(0, "v", "t3_s4", "t3_s4"),
+        comment(1, "v", "t1_c9", "t3_s4", "thread_comments_2021_10_10-02_00_00_PM.csv"),
+    ]
+    assert threads(spark, rows) == {
+        "t3_s1": (300, 1, 0, 300),
+        "t3_s2": (2, 0, 1, 3),
+        "t3_s3": (2, 0, 0, None),
+        None: (1, 0, 0, 1),
+        "t3_s4": (1, 0, 0, 11),
+    }
+
+
+def test_every_comment_is_in_a_thread(spark, odd):
+    rows = read_table(spark, odd, "comment_rows").dropDuplicates(["file_name", "_c0"])
+    ids = rows.where("id is not null").select("id").distinct().count()
+    found = sum(r.comments for r in jobs.reply_thread_depth(spark, odd).collect())
+    assert found == ids + rows.where("id is null").count()
