@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -14,9 +15,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 # fit in memory where those of a whole Arrow batch might not.
 ROWS = 512
 
+LIBRARY = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 Columns = Sequence  # one list or Arrow array per added column
 
 
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
+    """``df.mapInArrow`` in workers that find this library where the driver
+    did, if it lies in the same place for them; a cluster may ship it instead."""
+    environment = df.sparkSession.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if LIBRARY not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, LIBRARY])
+    return df.mapInArrow(run, schema)
+
+
 def add_columns(
     df: DataFrame,
     source: str,
@@ -46,7 +59,7 @@ def add_columns(
                     [*(part.column(i) for i in range(len(names))), *arrays], names=[*names, *(f.name for f in fields)]
                 )
 
-    return df.select(*(f"`{c}`" for c in read)).mapInArrow(run, T.StructType([*kept, *fields]))
+    return map_batches(df.select(*(f"`{c}`" for c in read)), run, T.StructType([*kept, *fields]))
 
 
 def expand_rows(
@@ -76,4 +89,4 @@ def expand_rows(
                     names=[*names, *(f.name for f in fields)],
                 )
 
-    return df.select(*names, *sources).mapInArrow(run, T.StructType([*kept, *fields]))
+    return map_batches(df.select(*names, *sources), run, T.StructType([*kept, *fields]))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedhouse.llm.batches import expand_rows
+from feedhouse.llm.batches import expand_rows, map_batches
 from feedhouse.llm.rows import KEY, keyed
 from feedhouse.session import checkpoint_root
 
@@ -76,7 +76,7 @@ def _gather(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
                     held[:] = [merged()]
                     if len(held[0][0]) > 4 * HELD:
                         yield pa.RecordBatch.from_arrays([pa.array(held[0][0].view(np.int64)), pa.array(held[0][1])], names=["code", "n"])
-                        held[:] = held[:0] or [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+                        held[:] = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
         c, n = merged()
         yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)), pa.array(n)], names=["code", "n"])
 
@@ -96,8 +96,8 @@ def _gather(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     binary = texts.select(F.col("text").cast("binary"))
     total = F.sum("n").alias("n")
     return (
-        binary.mapInArrow(codes, "code long, n long").groupBy("code").agg(total),
-        binary.mapInArrow(words, "word binary, n long").groupBy("word").agg(total),
+        map_batches(binary, codes, "code long, n long").groupBy("code").agg(total),
+        map_batches(binary, words, "word binary, n long").groupBy("word").agg(total),
     )
 
 

@@ -143,6 +143,6 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         T.StructField("kept", T.StringType(), False),
     ]
     both = found.select("row", "text", F.struct("text", "places").alias("both"))
-    new = {f.name for f in fields}
+    new = [f.name for f in fields]
     columns = [F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in new]
     return add_columns(both, "both", fields, cut).select(*columns, *new)

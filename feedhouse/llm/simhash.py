@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedhouse.llm.batches import add_columns
+from feedhouse.llm.batches import add_columns, map_batches
 from feedhouse.operators.graph import connected_components
 from feedhouse.session import checkpoint_root
 
@@ -162,7 +162,7 @@ def fingerprint_links(fingerprints: DataFrame, limit: int = 2) -> DataFrame:
                 a, b = zip(*pairs) if pairs else ((), ())
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    return buckets.mapInArrow(search, "a long, b long").distinct()
+    return map_batches(buckets, search, "a long, b long").distinct()
 
 
 def near_duplicates(

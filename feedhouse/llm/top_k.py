@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from feedhouse.llm.batches import map_batches
+
 QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 8192
 PIVOTS = 24
@@ -106,5 +108,5 @@ def top_inner_products(
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
+    found = map_batches(pairs, search, "query_id long, vec_id long, score long")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
