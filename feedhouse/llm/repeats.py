@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +42,22 @@ def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return around.argmin(axis=1) + np.arange(len(around)), seeds
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    """``rows`` with the texts compressed, since a shuffle of whole texts is
+    most of what this job writes to disk."""
+
+    def start():
+        pack = zstandard.ZstdCompressor().compress
+        return lambda texts: [[pack(t) for t in texts.cast(pa.binary()).to_pylist()]]
+
+    return add_columns(rows, "text", [T.StructField("packed", T.BinaryType(), False)], start).drop("text")
+
+
+def _texts(packed: pa.Array) -> list[bytes]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [unpack(p) for p in packed.to_pylist()]
+
+
 def _flat(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[int], list[pa.Array]]:
     """Counts by document, and the hashes and places of all."""
     hashes = np.concatenate([np.empty(0, np.uint64), *(p[0] for p in parts)])
@@ -59,12 +76,16 @@ def _seen_again(places: DataFrame, key: str) -> DataFrame:
     # are shuffled for the join and Spark can split a hot key's rows over tasks.
     other = F.col(key).bitwiseXOR(F.lit(1)).alias("other")
     again = places.groupBy(key).agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).select(other)
-    found = places.select(*KEY, "place", other).join(again, "other", "left_semi")
-    return found.groupBy(*KEY).agg(F.collect_set("place").alias("places"))
+    # The place and the 32 bits of the row hash travel as one number.
+    spot = (F.shiftleft(F.col("row_hash").cast("long"), 32) + F.col("place")).alias("spot")
+    found = places.select("row_id", spot, other).join(again, "other", "left_semi")
+    row_hash, place = F.shiftright("spot", 32).cast("int"), F.col("spot").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    return found.groupBy("row_id", row_hash.alias("row_hash")).agg(F.collect_set(place).alias("places"))
 
 
-def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
-    """For each keyed document with repeats, the places where they start."""
+def repeated_windows(rows: DataFrame, packed: DataFrame, window: int) -> DataFrame:
+    """For each keyed document with repeats, the places where they start;
+    ``packed`` are the same rows with compressed texts."""
 
     def anchor_places():
         def work(texts: pa.Array):
@@ -80,7 +101,7 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
     def extended():
         def work(texts: pa.Array, row: pa.Array, places: pa.Array):
             out = []
-            for text, known in zip(texts.cast(pa.binary()).to_pylist(), places):
+            for text, known in zip(_texts(texts), places):
                 hashes = words(text)[2]
                 chosen, seeds = anchors(hashes, window)
                 again = np.zeros(len(seeds), bool)
@@ -93,10 +114,10 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
 
     seeds = expand_rows(rows.drop("row"), ["text"], _places("seed"), anchor_places)
     candidates = _seen_again(seeds, "seed")
-    texts = rows.join(candidates, same_row(rows, candidates)).select(*(rows[c] for c in rows.columns), candidates["places"])
+    texts = packed.join(candidates, same_row(packed, candidates)).select(*(packed[c] for c in packed.columns), candidates["places"])
     # ``row`` isn't needed here, but with it the texts are shuffled just as for
     # the cut below, and Spark does that once for both.
-    return _seen_again(expand_rows(texts, ["text", "row", "places"], _places("words_hash"), extended), "words_hash")
+    return _seen_again(expand_rows(texts, ["packed", "row", "places"], _places("words_hash"), extended), "words_hash")
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 35) -> DataFrame:
@@ -111,12 +132,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     those named like a new one are replaced.
     """
     rows = keyed(docs, doc_id, text, others=True)
-    found = attach(rows, repeated_windows(rows, window))
+    packed = _packed(rows)
+    found = attach(packed, repeated_windows(rows, packed, window))
 
     def cut():
         def work(both: pa.Array):
             counts, spans, kept = [], [], []
-            for text, places in zip(both.field("text").cast(pa.binary()).to_pylist(), both.field("places")):
+            whole = _texts(both.field("packed"))
+            for text, places in zip(whole, both.field("places")):
                 split = text.split()
                 marks = np.zeros(len(split) + 1, np.int64)
                 if places.is_valid:
@@ -132,17 +155,18 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 counts.append(len(split))
                 spans.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])])
                 kept.append(b" ".join(out + split[last:]))
-            return [counts, spans, pa.array(kept, pa.binary()).cast(pa.string())]
+            return [pa.array(whole, pa.binary()).cast(pa.string()), counts, spans, pa.array(kept, pa.binary()).cast(pa.string())]
 
         return work
 
     span = T.StructType([T.StructField("start", T.IntegerType(), False), T.StructField("end", T.IntegerType(), False)])
     fields = [
+        T.StructField("whole", T.StringType(), False),
         T.StructField("n_words", T.LongType(), False),
         T.StructField("removed", T.ArrayType(span, False), False),
         T.StructField("kept", T.StringType(), False),
     ]
-    both = found.select("row", "text", F.struct("text", "places").alias("both"))
-    new = [f.name for f in fields]
-    columns = [F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in new]
+    both = found.select("row", F.struct("packed", "places").alias("both"))
+    new = [f.name for f in fields[1:]]
+    columns = [F.col("whole").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in new]
     return add_columns(both, "both", fields, cut).select(*columns, *new)
