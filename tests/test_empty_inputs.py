@@ -13,7 +13,7 @@ from feedhouse.sources.tables import read_table
 POST_REPORTS = [
     "posts_by_community_day", "top_communities_daily", "author_activity", "daily_active_authors",
     "approx_distinct_authors_daily", "comments_per_submission", "top_submissions_per_community",
-    "submission_score_trajectory", "reply_thread_depth", "title_word_counts", "link_domain_counts",
+    "submission_score_trajectory", "title_word_counts", "link_domain_counts",
     "flair_usage", "hourly_activity_profile", "late_post_rows", "score_percentiles",
     "approx_score_quantiles", "stratified_post_sample", "author_sessions", "approx_top_authors",
 ]

@@ -40,6 +40,10 @@ def test_threads(spark):
     }
 
 
+def test_no_comments(spark, odd):
+    assert reply_thread_depth(read_table(spark, odd, "comment_rows").where("false")).count() == 0
+
+
 def test_every_comment_is_in_a_thread(spark, odd):
     rows = read_table(spark, odd, "comment_rows").dropDuplicates(["file_name", "_c0"])
     ids = rows.where("id is not null").select("id").distinct().count()
