@@ -21,9 +21,8 @@ _POWERS = np.cumprod(np.full(POWERS, BASE, np.uint64))
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-def words(text: bytes, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, end and 64-bit hash of each word of a text; ``breaks`` tells
-    for each byte value whether it separates words."""
+def _word_bytes(text: bytes, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start and end of each word, and each byte's share in its word's hash."""
     data = np.frombuffer(text, np.uint8)
     inside = np.concatenate([[False], ~breaks[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -34,10 +33,35 @@ def words(text: bytes, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarr
     place = np.arange(len(data))
     place[starts[0] :] -= np.repeat(starts, reach)
     weight = _POWERS[place & (POWERS - 1)] + (place >> 16).astype(np.uint64)
-    values = np.where(inside[1:-1], _BYTES[data] * weight, np.uint64(0))
+    return starts, ends, np.where(inside[1:-1], _BYTES[data] * weight, np.uint64(0))
+
+
+def words(text: bytes, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, end and 64-bit hash of each word of a text; ``breaks`` tells
+    for each byte value whether it separates words."""
+    starts, ends, values = _word_bytes(text, breaks)
+    if not len(starts):
+        return starts, ends, values
     return starts, ends, _mixed(np.add.reduceat(values, starts) + (ends - starts).astype(np.uint64))
 
 
+def word_parts(text: bytes, lengths: tuple[int, ...], breaks: np.ndarray = SPACE) -> np.ndarray:
+    """One row per word: its hash, then that of its first bytes for each of
+    ``lengths``, or 0 where the word isn't longer."""
+    starts, ends, values = _word_bytes(text, breaks)
+    out = np.zeros((len(starts), 1 + len(lengths)), np.uint64)
+    if len(starts):
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
+        size = ends - starts
+        out[:, 0] = _mixed(sums[ends] - sums[starts] + size.astype(np.uint64))
+        for i, n in enumerate(lengths, 1):
+            longer = size > n
+            at = starts[longer]
+            # an odd multiple apart from whole words, so that a stem isn't taken for the word spelled like it
+            out[longer, i] = _mixed((sums[at + n] - sums[at] + np.uint64(n)) * np.uint64(RUN_BASE))
+    return out
+
+
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """The hash of each run of ``length`` consecutive words."""
     if len(hashes) < length:

@@ -146,7 +146,7 @@ def test_toxicity_of_held_out_documents(spark, odd_texts, no_texts):
     judged = toxicity.score(docs.join(labels.where(held_out), "doc_id"), model).select("toxic", "toxicity").toPandas()
     bad, good = judged.toxicity[judged.toxic == 1].to_numpy(), judged.toxicity[judged.toxic == 0].to_numpy()
     assert (bad[:, None] > good).mean() > 0.85
-    assert (bad >= 0.5).mean() > 0.5 and (good >= 0.5).mean() < 0.05
+    assert (bad >= 0.5).mean() > 0.75 and (good >= 0.5).mean() < 0.05
     scores = [r.toxicity for r in toxicity.score(odd_texts, model).collect()]
     assert len(scores) == odd_texts.count() and all(0 <= s <= 1 for s in scores)
     assert toxicity.score(no_texts, model).count() == 0
