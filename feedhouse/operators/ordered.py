@@ -25,7 +25,7 @@ def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Left join on ``cols`` where NULL matches NULL, keeping one copy of ``cols``."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
     cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols]
@@ -50,7 +50,7 @@ def previous_value(
         .drop("_bucket_last")
     )
     scanned = df.withColumn("_pos", F.row_number().over(inner)).withColumn("_lag", F.lag(value).over(inner))
-    joined = _join_null_safe(scanned, last_in_bucket, [*key, bucket])
+    joined = join_null_safe(scanned, last_in_bucket, [*key, bucket])
     return joined.withColumn(out, F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_lag"))).drop(
         "_pos", "_lag", "_carry"
     )
@@ -73,7 +73,7 @@ def next_value(
         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key, bucket)))
         .withColumn("_lead", F.lead(value).over(inner))
     )
-    joined = _join_null_safe(scanned, first_in_bucket, [*key, bucket])
+    joined = join_null_safe(scanned, first_in_bucket, [*key, bucket])
     return joined.withColumn(out, F.when(F.col("_pos") == F.col("_n"), F.col("_carry")).otherwise(F.col("_lead"))).drop(
         "_pos", "_n", "_lead", "_carry"
     )
@@ -107,5 +107,5 @@ def running_total(
         .drop("_bucket_sum")
     )
     scanned = df.withColumn("_within", F.sum(value).over(inner))
-    joined = _join_null_safe(scanned, offsets, [*key, bucket])
+    joined = join_null_safe(scanned, offsets, [*key, bucket])
     return joined.withColumn(out, (F.col("_within") + F.col("_offset")).cast("bigint")).drop("_within", "_offset")

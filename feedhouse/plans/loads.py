@@ -166,7 +166,10 @@ def _plan_posts(wh: Warehouse, landed: DataFrame) -> None:
         STAGING["post_fact"], stage_posts(_unlogged(wh, landed, "post_fact")).withColumn("_day", S.timestamp_to_date("stamp"))
     )
     ordered = staged.withColumn("_kind_rank", F.when(F.col("kind") == "submission", 0).otherwise(1))
-    keyed = dense_keys(ordered, ["_day", "_kind_rank", "stamp", "file_name"], "row_index", _max_seq_id(wh))
+    ordered = ordered.withColumn("_hour", F.date_trunc("hour", "stamp"))
+    keyed = dense_keys(
+        ordered, ["stamp", "file_name"], "row_index", _max_seq_id(wh), group_order=["_day", "_kind_rank", "_hour"]
+    )
     wh.replace(PENDING, keyed.select(*POST_FACT_COLUMNS, "_day"), partition_by=["_day"])
     # Written last: without its files, a batch isn't pending.
     wh.replace(PENDING_FILES, staged.select("_day", "file_name").distinct())

@@ -15,7 +15,8 @@ distinct from NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +46,9 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# Cells that a scanned row may have beyond the landing columns.
+SPARE_CELLS = 32
+
 
 def write_increments(rows: DataFrame, root: str, entity: str, mode: str = "append") -> None:
     """Write landed rows as one header CSV increment per ``file_name``.
@@ -85,48 +89,57 @@ def read_written_increments(spark: SparkSession, root: str, entity: str) -> Data
     return df.select("file_name", "_c0", *[F.col(c) if c in written else F.lit(None).cast("string").alias(c) for c in columns])
 
 
+def _is_header(cells: Column, columns: list[str]) -> Column:
+    """Whether a CSV row names columns: its index cell has no number, and at
+    least half of the landing columns are among its cells."""
+    named = F.size(F.array_intersect(cells, F.array(*map(F.lit, columns))))
+    return F.coalesce(cells[0], F.lit("")).isin("", "_c0") & (named * 2 >= len(columns))
+
+
 def scan_increments(spark: SparkSession, paths: list[str], entity: str) -> DataFrame:
     """Scan flat increment files by path or glob, aligning columns by header name.
 
     Files written by different tool versions may order or name their columns
     differently (a user feed once wrote ``own_subscribers`` for
-    ``subscribers``). Each file's header line is read once; files are grouped
-    by header and each group is parsed with the header's own column list,
-    then the groups are unioned by name into the landing shape. The first,
-    unnamed header cell is the row index ``_c0``. A pattern that matches no
-    file gives an empty result.
+    ``subscribers``). Files are parsed without a header, and the distinct
+    header rows, a few however many files there are, tell where each landing
+    column is. Only where headers differ are rows joined to their file's. The
+    first header cell, unnamed or ``_c0``, is the row index. Cells after the
+    first ``len(columns) + SPARE_CELLS`` of a row are ignored, and files
+    without a header are left out. A pattern that matches no file gives an
+    empty result.
     """
     columns = LANDING_COLUMNS[entity]
+    names = [f"cell_{i}" for i in range(len(columns) + SPARE_CELLS)]
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     try:
-        heads = (
-            spark.read.text(paths, wholetext=True)
-            .select(
-                F.col("_metadata.file_path").alias("path"),
-                F.substring_index(F.regexp_replace(F.col("value"), "\r\n", "\n"), "\n", 1).alias("header"),
-            )
-        )
-        groups = heads.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
-    except Exception as exc:  # a glob with no match
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema=_landing_struct(columns))
-        raise
-    parts = []
-    for group in groups:
-        names = [h.strip('"') for h in group["header"].split(",")]
-        names = ["_c0" if i == 0 and not n else n for i, n in enumerate(names)]
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(group["paths"])
-        # An increment written by write_increments sits in a file_name=<name> folder.
-        nested = F.regexp_extract(F.col("_metadata.file_path"), r"file_name=([^/]+)/[^/]*$", 1)
-        name = F.when(nested != "", nested).otherwise(F.col("_metadata.file_name"))
-        df = df.select(name.alias("file_name"), *[F.col(f"`{n}`") for n in names])
-        parts.append(df.select("file_name", "_c0", *[F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in columns]))
-    if not parts:
+        parsed = spark.read.options(**CSV_READ_OPTIONS).option("header", "false").schema(schema).csv(paths)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema=_landing_struct(columns))
+    path = F.col("_metadata.file_path")
+    # An increment written by write_increments sits in a file_name=<name> folder.
+    nested = F.regexp_extract(path, r"file_name=([^/]+)/[^/]*$", 1)
+    file_name = F.when(nested != "", nested).otherwise(F.col("_metadata.file_name")).alias("file_name")
+    header = _is_header(F.array(*names), columns)
+    heads = parsed.where(header).select(path.alias("head_path"), F.array(*names).alias("head"))
+    layouts = [r["head"] for r in heads.select("head").distinct().orderBy("head").collect()]
+    if not layouts:
         return spark.createDataFrame([], schema=_landing_struct(columns))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = parsed.where(~header).select(path.alias("path"), file_name, *names)
+    if len(layouts) > 1:
+        heads = heads.dropDuplicates(["head_path"])
+        rows = rows.join(heads, rows["path"] == heads["head_path"])
+
+    def aligned(column: str) -> Column:
+        places = [(layout, layout.index(column)) for layout in layouts if column in layout]
+        if len(layouts) == 1:
+            return F.col(names[places[0][1]]) if places else F.lit(None).cast("string")
+        found = [F.when(F.col("head") == F.array(*map(F.lit, layout)), F.col(names[at])) for layout, at in places]
+        return F.coalesce(*found, F.lit(None).cast("string"))
+
+    return rows.select("file_name", F.col(names[0]).alias("_c0"), *(aligned(c).alias(c) for c in columns))
 
 
 def _landing_struct(columns: list[str]) -> T.StructType:

@@ -69,6 +69,16 @@ def test_scan_aligns_variant_headers_by_name(spark, scratch):
     assert got["a1"]["_c0"] == "0"
 
 
+def test_rows_without_an_index_are_no_headers(spark, scratch):
+    # Made-up rows: no index, and cells spelled like columns.
+    header = "," + ",".join(POST_LANDING_COLUMNS)
+    name = "comments_2021_10_10-01_00_00_AM.csv"
+    write_flat(os.path.join(scratch, name), header, [",score,likes,id,,,,,,,", "1" + "," * 10])
+    write_flat(os.path.join(scratch, "comments_2021_10_10-02_00_00_AM.csv"), header, [])
+    got = scan_increments(spark, [f"{scratch}/comments_*.csv"], "post").orderBy("_c0").collect()
+    assert [(r["file_name"], r["_c0"], r["author"], r["author_flair_text"]) for r in got] == [(name, None, "score", "likes"), (name, "1", None, None)]
+
+
 def test_scan_of_no_match_is_empty(spark, scratch):
     assert scan_increments(spark, [f"{scratch}/comments_2030_01_01-*.csv"], "post").count() == 0
 
