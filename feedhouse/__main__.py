@@ -1,10 +1,15 @@
-"""Run one batch job from the command line and write its result as Parquet.
+"""Run one batch job, or load landed CSV files, from the command line.
 
     spark-submit --py-files feedhouse.zip -m feedhouse JOB TABLE_FOLDER OUTPUT
     python -m feedhouse JOB TABLE_FOLDER OUTPUT
 
 ``JOB`` is a function name of :mod:`feedhouse.jobs` (``--list`` prints
-them); ``OUTPUT`` must not exist yet.
+them); ``OUTPUT`` must not exist yet and gets the result as Parquet.
+
+    python -m feedhouse load ENTITY CSV_FOLDER WAREHOUSE DATABASE [--day YYYY-MM-DD]
+
+merges the files that the warehouse hasn't loaded yet. Its tables are found
+again through the session's catalog, which must last, such as a Hive metastore.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import date
 
 from feedhouse import jobs
 
@@ -25,7 +31,29 @@ def job_names() -> list[str]:
     )
 
 
+def load(argv: list[str]) -> int:
+    from pyspark.sql import SparkSession
+
+    from feedhouse.plans.landed import FILES, load_folder
+    from feedhouse.sources.warehouse import Warehouse
+
+    parser = argparse.ArgumentParser(prog="feedhouse load", description="Load landed CSV files into a warehouse.")
+    parser.add_argument("entity", choices=sorted(FILES))
+    parser.add_argument("folder", help="folder of CSV increments")
+    parser.add_argument("warehouse", help="root folder of the warehouse")
+    parser.add_argument("database", help="catalog database of its tables")
+    parser.add_argument("--day", type=date.fromisoformat, help="load this UTC day's files only")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"feedhouse-load-{args.entity}").enableHiveSupport().getOrCreate()
+    result = load_folder(Warehouse(spark, args.warehouse, args.database), args.folder, args.entity, args.day)
+    print(f"{result.target}: {result.files_loaded} files loaded, {result.rows_after} rows, {result.rejected_count} rejected")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["load"]:
+        return load(argv[1:])
     parser = argparse.ArgumentParser(prog="feedhouse", description="Run a feedhouse job and write its result.")
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet inputs")
