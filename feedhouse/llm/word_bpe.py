@@ -19,8 +19,10 @@ import regex
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# Entries that each of a task's two cache generations holds.
-CACHE_ENTRIES = 400_000
+# Entries that each of a cache's two generations holds, and the characters of the
+# longest key kept: with usual words a worker's caches take some 100 MB.
+CACHE_ENTRIES = 120_000
+LONGEST_KEY = 256
 
 
 def default_path() -> str:
@@ -87,13 +89,16 @@ def vocabulary(definition: str) -> Vocabulary:
 
 class ChunkCache(dict):
     """Results by key, in two generations: when the newer one is full it
-    replaces the older, so keys in use stay and memory is bounded."""
+    replaces the older, so keys in use stay and memory is bounded. Results of
+    long keys, which seldom come again, are made anew each time."""
 
     def __init__(self, make: Callable, entries: int = CACHE_ENTRIES):
         super().__init__()
         self._make, self._entries, self._older = make, entries, {}
 
     def __missing__(self, key):
+        if len(key) > LONGEST_KEY:
+            return self._make(key)
         value = self._older.get(key)
         if value is None:
             value = self._make(key)
