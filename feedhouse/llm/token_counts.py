@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from feedhouse.llm.batches import add_columns
 from feedhouse.llm.word_bpe import ChunkCache, Vocabulary, chunks, read_definition, vocabulary
 
+# Counts take little room beside their keys, so more are kept than of token ids.
+CACHE_ENTRIES = 400_000
+
 
 def _merge(word: str, vocab: Vocabulary) -> tuple[int, list[int]]:
     """The number of merges in a spelled word, and for each symbol the index
@@ -61,8 +64,8 @@ class Counter:
 
     def __init__(self, vocab: Vocabulary):
         self._vocab = vocab
-        self._words = ChunkCache(self._word)
-        self._chunks = ChunkCache(lambda chunk: sum([self._words[w] for w in vocab.spelled(chunk)]))
+        self._words = ChunkCache(self._word, CACHE_ENTRIES)
+        self._chunks = ChunkCache(lambda chunk: sum([self._words[w] for w in vocab.spelled(chunk)]), CACHE_ENTRIES)
 
     def _word(self, word: str) -> int:
         if word in self._vocab.added:
