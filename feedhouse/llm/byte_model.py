@@ -4,13 +4,13 @@ The model predicts a text byte by byte, each byte as eight binary decisions,
 from the bytes before it. For every context of up to ``DEPTH`` bytes and every
 decision, training counts give a Krichevsky-Trofimov estimate; context-tree
 weighting mixes the estimates of all depths, by how well each depth codes the
-training texts. These weights depend on counts alone, so Spark gathers the
-counts and derives the weights level by level, and scoring needs only the
-finished tree.
+training texts. These weights depend on counts alone, so a byte has the same
+probability after the same context everywhere.
 
-The tree that is sent to the tasks leaves out decisions that fewer than one in
-``SHARE`` training bytes meet, which bounds its size whatever the corpus; texts
-then use the next shorter context.
+Spark gathers the counts and deals them by the nearest bytes, so that each task
+has whole subtrees to weigh; only the few depths above these are weighed in one
+place. Probabilities that are often needed are broadcast and all others joined
+by shuffle, so no context is left out, however rare.
 
 As a baseline, each text also gets its probability under smoothed word
 frequencies.
@@ -20,11 +20,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +34,11 @@ from feedhouse.llm.rows import KEY, keyed
 from feedhouse.session import checkpoint_root
 
 DEPTH = 5
-SHARE = 1 << 18
+# Contexts of this many bytes are the roots of the subtrees that tasks weigh.
+NEAR = 3
+# Codes that make up at least one in so many of the texts' bytes are broadcast
+# (there can't be more of them); the others are joined by shuffle.
+SHARE = 1 << 23
 # Words that make up at least one in so many training tokens are broadcast
 # (there can't be more of them); counts of the others are joined by shuffle.
 FREQUENT_SHARE = 300_000
@@ -56,8 +61,8 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes, begins
 
 
-def _gather(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Counts of context codes and of words in lower-cased texts."""
+def _count_codes(texts: DataFrame) -> DataFrame:
+    """Counts ``n`` of context codes in lower-cased texts, in several parts."""
 
     def codes(batches):
         held = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
@@ -80,6 +85,12 @@ def _gather(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         c, n = merged()
         yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)), pa.array(n)], names=["code", "n"])
 
+    return map_batches(texts.select(F.col("text").cast("binary")), codes, "code long, n long")
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Counts ``n`` of words in lower-cased texts."""
+
     def words(batches):
         def out(held):
             return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], names=["word", "n"])
@@ -93,118 +104,216 @@ def _gather(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
                     held.clear()
         yield out(held)
 
-    binary = texts.select(F.col("text").cast("binary"))
-    total = F.sum("n").alias("n")
-    return (
-        map_batches(binary, codes, "code long, n long").groupBy("code").agg(total),
-        map_batches(binary, words, "word binary, n long").groupBy("word").agg(total),
-    )
+    found = map_batches(texts.select(F.col("text").cast("binary")), words, "word binary, n long")
+    return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, after eight steps up from ``x`` for precision."""
     y = x + 8
-    rise = F.log(x * (x + 1) * (x + 2) * (x + 3)) + F.log((x + 4) * (x + 5) * (x + 6) * (x + 7))
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - rise
-
-
-def context_tree(codes: DataFrame) -> DataFrame:
-    """The decisions of all depths: ``key`` (depth, context and the byte's bits
-    so far), ``n``, the estimate ``one`` of a set bit and the weight ``deeper``
-    of longer contexts against it."""
-    levels = [codes]
-    for depth in range(DEPTH - 1, -1, -1):
-        kept = ((1 << (8 * depth)) - 1) << (8 * (DEPTH + 1 - depth)) | 0xFF
-        levels.append(levels[-1].groupBy(F.col("code").bitwiseAND(F.lit(kept)).alias("code")).agg(F.sum("n").alias("n")))
-    tree, below = None, None
-    for depth, level in zip(range(DEPTH, -1, -1), levels):
-        byte, context = F.col("code").bitwiseAND(F.lit(0xFF)), F.col("code").bitwiseAND(F.lit(~0xFF))
-        steps = F.array(*(
-            F.struct(
-                (context + F.lit((depth << 48) | 1 << j) + F.shiftright(byte, 8 - j)).alias("key"),
-                F.shiftright(byte, 7 - j).bitwiseAND(F.lit(1)).alias("bit"),
-            )
-            for j in range(8)
-        ))
-        nodes = (
-            level.select("n", F.explode(steps).alias("s"))
-            .groupBy("s.key")
-            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("s.bit")).alias("ones"))
-        )
-        if below is not None:
-            # the same decision one byte of context further up: drop the farthest byte
-            kept = ~(0xFF << (8 * (DEPTH - depth))) & ((1 << 48) - 1)
-            up = (F.col("key").bitwiseAND(F.lit(kept)) + F.lit(depth << 48)).alias("key")
-            nodes = nodes.join(below.groupBy(up).agg(F.sum("coded").alias("split")), "key", "left")
-        else:
-            nodes = nodes.withColumn("split", F.lit(None).cast("double"))
-        here = _log_gamma(F.col("ones") + 0.5) + _log_gamma(F.col("n") - F.col("ones") + 0.5) - math.log(math.pi) - _log_gamma(F.col("n") + 1.0)
-        nodes = nodes.withColumn("here", here)
-        lead = F.col("split") - F.col("here")
-        better = F.greatest("here", "split") + F.log1p(F.exp(-F.abs(lead))) - math.log(2)
-        below = nodes.select(
-            "key",
-            "n",
-            ((F.col("ones") + 0.5) / (F.col("n") + 1)).alias("one"),
-            F.coalesce(1 / (1 + F.exp(F.least(-lead, F.lit(700.0)))), F.lit(0.0)).alias("deeper"),
-            F.coalesce(better, "here").alias("coded"),
-        ).checkpoint()
-        part = below.drop("coded")
-        tree = part if tree is None else tree.unionByName(part)
-    return tree
-
-
-class Scorer:
-    """Code lengths of texts under a finished context tree."""
-
-    def __init__(self, keys: np.ndarray, one: np.ndarray, deeper: np.ndarray):
-        order = np.argsort(keys)
-        self._keys, self._one, self._deeper = keys[order], one[order], deeper[order]
-        # values of codes seen lately, each at the one slot that its hash names
-        self._seen = np.full(1 << SLOTS, ~np.uint64(0))
-        self._value = np.zeros(1 << SLOTS)
-
-    def log10_probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """For each distinct code, of its byte after its context."""
-        byte, context = codes & np.uint64(0xFF), codes & ~np.uint64(0xFF)
-        total = np.zeros(len(codes))
-        if not len(self._keys):
-            return total - 8 * math.log10(2)
-        for j in range(8):
-            node = np.uint64(1 << j) + (byte >> np.uint64(8 - j))
-            found = []
-            for depth in range(DEPTH + 1):
-                near = ~np.uint64((1 << (8 * (DEPTH + 1 - depth))) - 1)
-                key = ((context & near) + node + np.uint64(depth << 48)).view(np.int64)
-                at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
-                found.append((at, self._keys[at] == key))
-            one, longer = np.full(len(codes), 0.5), np.zeros(len(codes), bool)
-            for at, known in reversed(found):
-                deeper = np.where(longer, self._deeper[at], 0.0)
-                one = np.where(known, (1 - deeper) * self._one[at] + deeper * one, one)
-                longer |= known
-            bit = (byte >> np.uint64(7 - j)) & np.uint64(1)
-            total += np.log10(np.where(bit == 1, one, 1 - one))
-        return total
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """The log10 probability of each text, its end included."""
-        codes, begins = contexts(texts)
-        slots = (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS)
-        values = self._value[slots]
-        new = np.flatnonzero(self._seen[slots] != codes)
-        if len(new):
-            distinct, back = np.unique(codes[new], return_inverse=True)
-            found = self.log10_probabilities(distinct)
-            values[new] = found[back]
-            self._seen[slots[new]], self._value[slots[new]] = codes[new], values[new]
-        return np.add.reduceat(values, begins)
+    rise = np.log(x * (x + 1) * (x + 2) * (x + 3)) + np.log((x + 4) * (x + 5) * (x + 6) * (x + 7))
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - rise
+
+
+def _context(depth: int) -> int:
+    """The bits of a code that hold its ``depth`` nearest bytes."""
+    return ((1 << (8 * depth)) - 1) << (8 * (DEPTH + 1 - depth))
+
+
+class Subtrees:
+    """Context trees of ``top`` to ``deep`` bytes, weighed for one bit of the next
+    byte at a time.
+
+    ``codes`` are distinct and in order, and ``n`` says how often training has
+    each. Codes that it lacks change nothing for the others.
+    """
+
+    def __init__(self, codes: np.ndarray, n: np.ndarray, deep: int, top: int):
+        self._levels, self._up = [(codes, n.astype(float))], []
+        for depth in range(deep - 1, top - 1, -1):
+            longer, counts = self._levels[-1]
+            shorter, up = np.unique(longer & _kept(depth), return_inverse=True)
+            self._levels.append((shorter, np.bincount(up, counts, len(shorter))))
+            self._up.append(up)
+
+    def weigh(self, bit: int, beyond: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Go up from the longest contexts. Returns the decisions at the top,
+        named by context and the byte's bits so far, and the log probability
+        of their training data. ``beyond`` gives what contexts longer than
+        ``deep`` make of that of given decisions."""
+        self._nodes, self._parents, byte = [], [], np.uint64(0xFF)
+        for level, (codes, n) in enumerate(self._levels):
+            new = np.diff(codes >> np.uint64(8 - bit), prepend=~codes[:1]) != 0
+            first, node = np.flatnonzero(new), np.cumsum(new) - 1
+            keys = (codes[first] & ~byte) + np.uint64(1 << bit) + ((codes[first] & byte) >> np.uint64(8 - bit))
+            total = np.add.reduceat(n, first)
+            ones = np.add.reduceat(n * (codes >> np.uint64(7 - bit) & np.uint64(1)), first)
+            here = _log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5) - math.log(math.pi) - _log_gamma(total + 1)
+            split = beyond(keys) if beyond and not level else None
+            if level:
+                self._parents.append(node[self._up[level - 1][below]])
+                split = np.bincount(self._parents[-1], coded, len(first))
+            else:
+                self.node, self.keys = node, keys
+            deeper, coded = np.zeros(len(first)), here
+            if split is not None:
+                deeper = 1 / (1 + np.exp(np.minimum(here - split, 700)))
+                coded = np.logaddexp(here, split) - math.log(2)
+            self._nodes.append((total > 0, (ones + 0.5) / (total + 1), deeper))
+            below = first
+        return keys, coded
+
+    def mix(self, so_far, left, shorter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Go down again after ``weigh``. Contexts above the top have settled
+        the part ``so_far`` of the probability of a set bit and left the weight
+        ``left`` to longer ones; without these it is ``shorter``. Returns the
+        same three for the decisions after the longest contexts, which are
+        ``keys``; ``node`` has the place of each code's decision there."""
+        for level in range(len(self._nodes) - 1, -1, -1):
+            seen, one, deeper = self._nodes[level]
+            shorter = np.where(seen, so_far + left * one, shorter)
+            so_far, left = so_far + left * (1 - deeper) * one, left * deeper
+            if level:
+                down = self._parents[level - 1]
+                so_far, left, shorter = so_far[down], left[down], shorter[down]
+        return so_far, left, shorter
+
+
+def _kept(depth: int) -> np.uint64:
+    """Mask of a code's ``depth`` nearest bytes and its own byte."""
+    return np.uint64(((1 << (8 * depth)) - 1) << (8 * (DEPTH + 1 - depth)) | 0xFF)
+
+
+def _in_order(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
+    """The columns of all batches by their first one, a code or key."""
+    columns = [np.concatenate(c) for c in zip(*([c.to_numpy() for c in b.columns] for b in batches))]
+    if not columns:
+        return []
+    columns[0] = columns[0].view(np.uint64)
+    order = np.argsort(columns[0])
+    return [c[order] for c in columns]
+
+
+def code_values(codes: DataFrame) -> DataFrame:
+    """The log10 probability ``value`` of each code's byte after its context.
+
+    ``codes`` has ``code``, its count ``n`` in training and ``times`` in the
+    texts, both in any number of parts. Codes come back once, with all their
+    ``times``, if these aren't zero.
+    """
+    near = F.shiftright("code", 8 * (DEPTH + 1 - NEAR))
+    dealt = codes.withColumn("near", near).repartition("near").groupBy("near", "code")
+    # each partition has all codes of the subtrees in it
+    whole = dealt.agg(F.sum("n").alias("n"), F.sum("times").alias("times")).drop("near").checkpoint()
+    above = _kept(NEAR - 1)
+
+    def weigh(batches):
+        columns = _in_order(batches)
+        if columns:
+            trees = Subtrees(*columns[:2], DEPTH, NEAR)
+            for bit in range(8):
+                keys, coded = trees.weigh(bit)
+                yield pa.RecordBatch.from_arrays([pa.array((keys & above).view(np.int64)), pa.array(coded)], names=["key", "coded"])
+
+    shallow = whole.groupBy(F.col("code").bitwiseAND(F.lit(int(above))).alias("code")).agg(F.sum("n").alias("n"))
+    shallow = _in_order(shallow.toArrow().to_batches())
+    weighed = map_batches(whole.select("code", "n"), weigh, "key long, coded double").groupBy("key").agg(F.sum("coded").alias("coded"))
+    weighed = _in_order(weighed.toArrow().to_batches())
+    mixed = []
+    if shallow:
+        trees = Subtrees(*shallow, NEAR - 1, 0)
+        for bit in range(8):
+            trees.weigh(bit, lambda keys: weighed[1][np.searchsorted(weighed[0], keys)])
+            mixed.append((trees.keys, *trees.mix(0.0, 1.0, 0.5)))
+    model = codes.sparkSession.sparkContext.broadcast(mixed)
+
+    def finish(batches):
+        columns = _in_order(batches)
+        if columns:
+            found, n, times = columns
+            trees, value = Subtrees(found, n, DEPTH, NEAR), np.zeros(len(found))
+            for bit, (keys, *shorter) in enumerate(model.value):
+                at = np.searchsorted(keys, trees.weigh(bit)[0] & above)
+                one = trees.mix(*(x[at] for x in shorter))[2][trees.node]
+                value += np.log10(np.where(found >> np.uint64(7 - bit) & np.uint64(1), one, 1 - one))
+            used = times > 0
+            yield pa.RecordBatch.from_arrays([pa.array(c[used]) for c in (found.view(np.int64), times, value)], names=["code", "times", "value"])
+
+    return map_batches(whole, finish, "code long, times long, value double")
+
+
+class Frequent:
+    """Values of the codes that texts have most."""
+
+    def __init__(self, codes: np.ndarray, times: np.ndarray, values: np.ndarray):
+        order = np.argsort(codes)
+        self._codes, self._values = codes[order], values[order]
+        # each at the one slot that its hash names, or a more frequent one
+        self._slot = np.full(1 << SLOTS, ~np.uint64(0))
+        self._slot_value = np.zeros(1 << SLOTS)
+        order = np.argsort(times, kind="stable")
+        slots = self._slots(codes[order])
+        self._slot[slots], self._slot_value[slots] = codes[order], values[order]
+
+    @staticmethod
+    def _slots(codes: np.ndarray) -> np.ndarray:
+        return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS)
+
+    def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each code, zero for those not held, and their places."""
+        slots = self._slots(codes)
+        held = self._slot[slots] == codes
+        values = np.where(held, self._slot_value[slots], 0.0)
+        others = np.flatnonzero(~held)
+        if len(others) and len(self._codes):
+            at = np.minimum(np.searchsorted(self._codes, codes[others]), len(self._codes) - 1)
+            known = self._codes[at] == codes[others]
+            values[others[known]] = self._values[at[known]]
+            others = others[~known]
+        return values, others
 
 
 @lru_cache(maxsize=1)
-def _scorer(model) -> tuple[Scorer, dict[bytes, int]]:
-    keys, one, deeper, frequent = model.value
-    return Scorer(keys, one, deeper), frequent
+def _frequent(model) -> Frequent:
+    return Frequent(*model.value)
+
+
+def _code_scores(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Parts of the log10 probability ``score`` of each text in ``rows``, its
+    end included, with the columns of ``rows`` other than the text."""
+    none = F.lit(0).cast("long")
+    trained = _count_codes(training).withColumn("times", none)
+    asked = _count_codes(rows).select("code", none.alias("n"), F.col("n").alias("times"))
+    values = code_values(trained.unionByName(asked))
+    n_bytes = rows.agg(F.coalesce(F.sum(F.octet_length("text") + F.lit(1).cast("long")), F.lit(0))).first()[0]
+    often = F.col("times") >= n_bytes / SHARE
+    frequent = values.where(often).toArrow()
+    model = rows.sparkSession.sparkContext.broadcast(
+        (frequent["code"].to_numpy().view(np.uint64), frequent["times"].to_numpy(), frequent["value"].to_numpy())
+    )
+
+    def start():
+        held = _frequent(model)
+
+        def work(texts: pa.Array):
+            found, begins = contexts([t.lower() for t in texts.cast(pa.binary()).to_pylist()])
+            score, rare = held.look_up(found)
+            per_text = np.diff(np.searchsorted(rare, np.append(begins, len(found))))
+            # a row for the text, then one for each of its rare codes
+            places = np.cumsum(per_text + 1) - per_text - 1
+            codes, scores = np.zeros(len(rare) + len(begins), np.int64), np.zeros(len(rare) + len(begins))
+            is_text = np.zeros(len(codes), bool)
+            is_text[places] = True
+            codes[~is_text], scores[is_text] = found[rare].view(np.int64), np.add.reduceat(score, begins)
+            return per_text + 1, [pa.array(codes, mask=is_text), pa.array(scores)]
+
+        return work
+
+    parts = expand_rows(rows, ["text"], [T.StructField("code", T.LongType()), T.StructField("score", T.DoubleType())], start)
+    # A text's own row gets a code that no byte has and that spreads evenly.
+    own = F.col("row_hash").cast("long") - F.lit(1 << 40)
+    looked_up = parts.withColumn("code", F.coalesce("code", own)).join(values.where(~often).select("code", "value"), "code", "left")
+    return looked_up.withColumn("score", F.col("score") + F.coalesce("value", F.lit(0.0))).drop("code", "value")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -223,31 +332,22 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     """
     checkpoint_root(docs.sparkSession)
     known_texts = training.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    codes, words = _gather(known_texts)
-    words = words.checkpoint()
-    spread = codes.checkpoint()
+    words = _count_words(known_texts).checkpoint()
     trained = known_texts.count()
     in_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     all_tokens, denominator = in_words + trained, in_words + trained + distinct + (trained > 0) + 1
-    n_bytes = spread.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    tree = context_tree(spread).where(F.col("n") >= n_bytes / SHARE).select("key", "one", "deeper").toArrow()
     frequent = words.where(F.col("n") >= all_tokens / FREQUENT_SHARE)
     counts = frequent.toArrow()
-    model = docs.sparkSession.sparkContext.broadcast((
-        tree["key"].to_numpy(),
-        tree["one"].to_numpy().astype(np.float32),
-        tree["deeper"].to_numpy().astype(np.float32),
-        dict(zip(counts["word"].to_pylist(), counts["n"].to_pylist())),
-    ))
+    model = docs.sparkSession.sparkContext.broadcast(dict(zip(counts["word"].to_pylist(), counts["n"].to_pylist())))
 
     def start():
-        scorer, count = _scorer(model)
+        count = model.value
         end = math.log10((trained + 1) / denominator)
 
         def work(texts: pa.Array):
             lower = [t.lower() for t in texts.cast(pa.binary()).to_pylist()]
-            per_text, word, times, tokens, known, base, score = [], [], [], [], [], [], []
-            for t, s in zip(lower, scorer.score(lower).tolist()):
+            per_text, word, times, tokens, known, base = [], [], [], [], [], []
+            for t in lower:
                 split = t.split()
                 rare, n_known, total = [], 0, end
                 for w, n in Counter(split).items():
@@ -263,20 +363,20 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
                 tokens += [len(split) + 1] + [0] * len(rare)
                 known += [n_known + (trained > 0)] + [0] * len(rare)
                 base += [total] + [0.0] * len(rare)
-                score += [s] + [0.0] * len(rare)
-            types = [pa.binary(), *[pa.int64()] * 3, *[pa.float64()] * 2]
-            return per_text, [pa.array(v, t) for v, t in zip((word, times, tokens, known, base, score), types)]
+            types = [pa.binary(), *[pa.int64()] * 3, pa.float64()]
+            return per_text, [pa.array(v, t) for v, t in zip((word, times, tokens, known, base), types)]
 
         return work
 
-    kinds = {"word": T.BinaryType(), **dict.fromkeys(["times", "n_tokens", "n_known"], T.LongType()), **dict.fromkeys(["base_score", "score"], T.DoubleType())}
+    kinds = {"word": T.BinaryType(), **dict.fromkeys(["times", "n_tokens", "n_known"], T.LongType()), "base_score": T.DoubleType()}
     rows = keyed(docs, doc_id, text).withColumn("size", F.octet_length("text"))
     parts = expand_rows(rows, ["text"], [T.StructField(n, k) for n, k in kinds.items()], start)
     # A text's own row gets a key that no word equals and that spreads evenly.
     own = F.concat(F.lit(" "), F.col("row_hash").cast("string")).cast("binary")
     looked_up = parts.withColumn("is_text", F.col("word").isNull().cast("long")).withColumn("word", F.coalesce("word", own)).join(words, "word", "left")
     seen = F.coalesce("n", F.lit(0))
-    sums = looked_up.groupBy(*KEY, "size").agg(
+    scored = looked_up.unionByName(_code_scores(rows, known_texts), allowMissingColumns=True)
+    sums = scored.groupBy(*KEY, "size").agg(
         F.sum("is_text").alias("copies"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_known"),

@@ -172,13 +172,28 @@ def test_byte_model(spark, odd_texts, no_texts):
 
 def test_byte_model_probabilities_add_up(spark):
     docs = spark.createDataFrame([(i, "the cat and the dog " * 5) for i in range(20)], "doc_id long, text string")
-    codes, _ = byte_model._gather(docs)
-    tree = byte_model.context_tree(codes).toPandas()
-    scorer = byte_model.Scorer(tree["key"].to_numpy(), tree["one"].to_numpy(), tree["deeper"].to_numpy())
-    for context in (b"\0\0\0\0\0", b" eht ", b"zzzzz"):
-        start = np.uint64(int.from_bytes(context, "big") << 8)
-        assert math.isclose((10 ** scorer.log10_probabilities(start + np.arange(256, dtype=np.uint64))).sum(), 1)
-    assert scorer.score([b"the dog and the cat"])[0] > scorer.score([b"tac eht dna god eht"])[0]
+    starts = [int.from_bytes(context, "big") << 8 for context in (b"\0\0\0\0\0", b" eht ", b"zzzzz")]
+    asked = spark.createDataFrame([(start + byte, 0, 1) for start in starts for byte in range(256)], "code long, n long, times long")
+    trained = byte_model._count_codes(docs).withColumn("times", F.lit(0).cast("long"))
+    values = {r.code: r.value for r in byte_model.code_values(trained.unionByName(asked)).collect()}
+    for start in starts:
+        assert math.isclose(sum(10 ** values[start + byte] for byte in range(256)), 1)
+    texts = spark.createDataFrame([(1, "the dog and the cat"), (2, "tac eht dna god eht")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in byte_model.score_texts(texts, docs).collect()}
+    assert score[1] > score[2]
+
+
+def test_byte_model_keeps_rare_contexts(spark, monkeypatch):
+    """Which codes are broadcast makes no difference to the scores."""
+    texts = [(i, f"{w} follows {w} in text {i}") for i, w in enumerate(["one", "three", "Ünï", "seven", "eleven"] * 8)]
+    docs = spark.createDataFrame([*texts, (99, None), (99, None)], "doc_id long, text string")
+    training = docs.where("doc_id % 5 < 4")
+    want = sorted((r.doc_id, r.score) for r in byte_model.score_texts(docs, training).collect())
+    for share in (1, 50):
+        monkeypatch.setattr(byte_model, "SHARE", share)
+        got = sorted((r.doc_id, r.score) for r in byte_model.score_texts(docs, training).collect())
+        assert [i for i, _ in got] == [i for i, _ in want]
+        assert all(math.isclose(a, b, rel_tol=1e-9) for (_, a), (_, b) in zip(got, want))
 
 
 def test_license_words_follow_the_pattern(spark, odd):
