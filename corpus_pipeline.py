@@ -33,15 +33,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, once.
-    Documents without an id stay unless they resemble one that has an id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, limit=2)
-    first = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id").distinct()
-    place = new_name(docs, "place")
-    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy(F.xxhash64("text"))
+    """One document of each group of near copies: the one with the smallest
+    id, or without an id if none has one. Documents that share an id but not
+    the text are told apart."""
+    row, place, text_hash = new_name(docs, "row"), new_name(docs, "place"), F.xxhash64("text")
+    # in this order, rows without an id come last
+    named = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), text_hash.alias("text_hash"))
+    groups = simhash.near_duplicates(docs.select(named.alias(row), "text"), doc_id=row, shingle_words=3, limit=2)
+    first = groups.where(F.col("component_id") == F.col("doc_id")).select("doc_id.id", "doc_id.text_hash").distinct()
     return (
-        docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-        .withColumn(place, F.row_number().over(same))
+        docs.withColumn(row, text_hash)
+        .join(first, F.col(row).eqNullSafe(first["text_hash"]) & docs["doc_id"].eqNullSafe(first["id"]), "left_semi")
+        .withColumn(place, F.row_number().over(Window.partitionBy("doc_id", row).orderBy(row)))
         .where(F.col(place) == 1)
         .select(docs.columns)
     )

@@ -53,3 +53,16 @@ def test_pipeline_stages(spark, odd):
     assert 0 < out.count() < docs.count() and out.select("doc_id").distinct().count() == out.count()
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.where("false"), odd).columns == docs.columns
+
+
+def test_pipeline_keeps_one_document_of_each_group(spark):
+    """Made-up documents that share an id, or have none."""
+    def text(word):
+        return " ".join(f"{word}{i}" for i in range(300))
+
+    rows = [(1, text("a")), (1, text("b")), (2, text("b")), (3, text("c")), (3, text("c")), (None, text("c"))]
+    rows += [(None, text("d")), (None, text("d").upper()), (None, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text.lower()) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()]
+    want = [(1, text("a")), (1, text("b")), (3, text("c")), (None, text("d")), (None, text("e"))]
+    assert sorted(kept, key=str) == sorted(want, key=str)
