@@ -60,10 +60,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = decontaminate.contained_items(docs, read_table(spark, sf_dir, "benchmark"), shingle_words=5, containment=0.8)
-    held = found.select("doc_id").distinct()
-    return docs.join(held, docs["doc_id"].eqNullSafe(held["doc_id"]), "left_anti")
+    """Documents that hold no benchmark item. Documents that share an id, or
+    have none, are judged one by one."""
+    row = new_name(docs, "row")
+    named = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    found = decontaminate.contained_items(named, read_table(spark, sf_dir, "benchmark"), doc_id=row, shingle_words=5, containment=0.8)
+    held = found.select(F.col("doc_id").alias(row)).distinct()
+    return named.join(held, row, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

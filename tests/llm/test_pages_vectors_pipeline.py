@@ -66,3 +66,13 @@ def test_pipeline_keeps_one_document_of_each_group(spark):
     kept = [(r.doc_id, r.text.lower()) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()]
     want = [(1, text("a")), (1, text("b")), (3, text("c")), (None, text("d")), (None, text("e"))]
     assert sorted(kept, key=str) == sorted(want, key=str)
+
+
+def test_pipeline_drops_only_contaminated_documents(spark, tmp_path):
+    """Made-up documents that share an id, or have none."""
+    item = " ".join(f"q{i}" for i in range(30))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = [(None, "clean"), (None, None), (1, "clean too"), (2, "clean")]
+    docs = spark.createDataFrame([*clean, (None, f"with {item}"), (1, f"also {item}")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(clean, key=str)
