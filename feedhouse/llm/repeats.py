@@ -1,13 +1,13 @@
 """Remove passages that occur more than once in a corpus.
 
 A window of ``window`` consecutive words is repeated if the same words occur
-at any other place, in the same document or another. Repeats are found by
-seed and extend. Each window has one anchor: of the runs of ``SEED_WORDS``
+at any other place, in the same document or another. Repeats are found in
+two steps. Each window has one anchor: of the runs of ``SEED_WORDS``
 words inside it, the one with the least hash (winnowing), so equal windows
 have equal anchors and about one place in thirteen carries one. Joining
-documents on anchors leaves those that occur elsewhere. Around these, a
-match is extended both ways, window by window, as far as the words agree;
-the union of the matching windows are the maximal repeats of at least
+documents on anchors leaves those that occur elsewhere. Only windows with such
+an anchor can be repeated; these are hashed whole and counted over the corpus.
+The union of those counted more than once are the maximal repeats of at least
 ``window`` words, and their words are removed.
 
 Words are compared by 64-bit hashes of whole windows. Counts are combined
