@@ -5,7 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.llm import bpe_codec, byte_model, decontaminate, license_scan, repeats, simhash, token_counts, top_k, toxicity, url_filter
+from feedhouse.llm import (
+    bpe_codec,
+    byte_model,
+    decontaminate,
+    lexical_search,
+    license_scan,
+    periodic_runs,
+    repeats,
+    simhash,
+    token_counts,
+    top_k,
+    toxicity,
+    url_filter,
+    warc,
+)
+from feedhouse.session import run_folder
 from feedhouse.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
@@ -108,3 +123,41 @@ def score_document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.learn(docs, labels.where(~held_out))
     scored = toxicity.score(docs.select("doc_id", "text"), model, column="score").drop("text")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page, each larger payload once, and report from the archives
+    what became of it: its size and digest, and the page that holds its payload."""
+    folder = run_folder(spark, "archives")
+    warc.write_archives(read_table(spark, root, "pages"), f"{folder}/warc", least_bytes=1000)
+    warc.read_archives(spark, f"{folder}/warc", payloads=False).write.parquet(f"{folder}/index")
+    found = warc.resolve_revisits(spark.read.parquet(f"{folder}/index"))
+    page = {"page_id": F.col("key").cast("long"), "refers_to": F.col("original_key").cast("long")}
+    return found.withColumns(page).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """How often stretches of ``docs`` repeat over and over, the longest such run,
+    and digests of all runs and of the texts without the repeats."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"), repeats=4, least=6)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), lines.alias("lines"), "collapsed")
+    start, length, period = -F.col("longest.start"), F.col("longest.length"), -F.col("longest.period")
+    listed = F.when(F.col("n_runs") > 0, F.concat(F.array_join("lines", "\n"), F.lit("\n"))).otherwise("")
+    return found.select(
+        "doc_id",
+        "n_runs",
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that share most with each benchmark item, rare words
+    counting most."""
+    return lexical_search.best_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)

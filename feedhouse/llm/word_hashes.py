@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 BASE, RUN_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 POWERS = 1 << 16
+GROUP_BYTES = 1 << 20
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -45,6 +48,22 @@ def words(text: bytes, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarr
     return starts, ends, _mixed(np.add.reduceat(values, starts) + (ends - starts).astype(np.uint64))
 
 
+def words_of_texts(texts: list[bytes], breaks: np.ndarray = SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For groups of consecutive texts of ``GROUP_BYTES`` together, or one text
+    that has more: how many texts they are, where each one's words begin and the
+    last one's end, and the hashes of all words. Line feeds must be among
+    ``breaks``."""
+    first, size = 0, 0
+    for i, text in enumerate([*texts, b""]):
+        if i == len(texts) or size + len(text) > GROUP_BYTES:
+            if i > first:
+                group = texts[first:i]
+                starts, _, hashes = words(b"\n".join(group), breaks)
+                yield i - first, np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in group)])), hashes
+            first, size = i, 0
+        size += len(text)
+
+
 def word_parts(text: bytes, lengths: tuple[int, ...], breaks: np.ndarray = SPACE) -> np.ndarray:
     """One row per word: its hash, then that of its first bytes for each of
     ``lengths``, or 0 where the word isn't longer."""
