@@ -9,8 +9,9 @@ That is an inner product, and the largest ones are found without computing all.
 Documents become vectors of impacts, scaled so that weights count half on either
 side, ordered by length and cut into buckets. A query skips a bucket whose longest
 vector can't reach its k-th best score so far (Cauchy-Schwarz). Inside a bucket, the
-query's heaviest coordinates are added up, and the same inequality bounds what the
-others can add. What may still be good enough is scored exactly, in integers.
+query's heaviest coordinates are added up. What the others can add is bounded by
+the same inequality and by the bucket's largest impact of each word. What may still
+be good enough is scored exactly, in integers.
 
 Documents are read once for each block of queries, then only their counts of the
 queries' words. No step needs all documents of a word or query in one task.
@@ -40,7 +41,7 @@ LENGTH_SHARE, SATURATION = 90, 8
 BLOCK_WORDS = 1 << 20
 BUCKET = 2048
 # Share of a query's squared length that its heaviest coordinates make up.
-FOCUS = 0.7
+FOCUS = 0.9
 
 # Words are runs of ASCII letters, digits and bytes of other characters.
 NO_TERM = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
@@ -132,7 +133,8 @@ def search_bucket(
     by_term = np.argsort(terms, kind="stable")
     lists = np.searchsorted(terms[by_term], np.arange(len(queries.weights) + 1))
     owner_of, impact_of = owner[by_term], impacts[by_term].astype(float)
-    squares = lengths**2
+    squares, peaks, held = lengths**2, np.zeros(len(queries.weights)), np.flatnonzero(np.diff(lists))
+    peaks[held] = np.maximum.reduceat(impact_of, lists[held])  # of each word in this bucket
     slack = 1 + 1e-9  # bounds are floats, scores aren't
     for q in np.flatnonzero(queries.lengths * lengths.max() * slack >= best[:, 0]).tolist():
         chosen, rest = queries.terms[q][: queries.focus[q]], queries.terms[q][queries.focus[q] :]
@@ -141,6 +143,7 @@ def search_bucket(
         part = np.bincount(owner_of[places], weight * impact_of[places], len(lengths))
         used = np.bincount(owner_of[places], weight * impact_of[places] ** 2, len(lengths))
         left = np.sqrt(np.maximum(squares * slack - used, 0)) * np.sqrt(queries.weights[rest].sum(dtype=float))
+        left = np.minimum(left, (queries.weights[rest] * peaks[rest]).sum())
         good = np.flatnonzero((part + left) * slack >= best[q, 0])
         if not len(good):
             continue
