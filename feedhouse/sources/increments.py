@@ -15,6 +15,8 @@ distinct from NULL.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +48,6 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# Cells that a scanned row may have beyond the landing columns.
-SPARE_CELLS = 32
-
 
 def write_increments(rows: DataFrame, root: str, entity: str, mode: str = "append") -> None:
     """Write landed rows as one header CSV increment per ``file_name``.
@@ -89,57 +88,66 @@ def read_written_increments(spark: SparkSession, root: str, entity: str) -> Data
     return df.select("file_name", "_c0", *[F.col(c) if c in written else F.lit(None).cast("string").alias(c) for c in columns])
 
 
-def _is_header(cells: Column, columns: list[str]) -> Column:
-    """Whether a CSV row names columns: its index cell has no number, and at
-    least half of the landing columns are among its cells."""
-    named = F.size(F.array_intersect(cells, F.array(*map(F.lit, columns))))
-    return F.coalesce(cells[0], F.lit("")).isin("", "_c0") & (named * 2 >= len(columns))
+class HeaderError(ValueError):
+    """The first row of an increment file names no column of its entity."""
+
+
+def _layouts(spark: SparkSession, paths: list[str], columns: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The first line of each file, and the column names in each such line, of
+    which there are a few however many files there are."""
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("head_path"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("line")).alias("at"),
+        F.ltrim(F.col("value"), F.lit("\ufeff")).alias("head"),
+    )
+    heads = lines.groupBy("head_path").agg(F.min_by("head", "at").alias("head"))
+    found = {}
+    for row in heads.groupBy("head").agg(F.min("head_path").alias("example")).collect():
+        names = next(csv.reader([row["head"]]), [])
+        if not set(names) & set(columns):
+            raise HeaderError(f"{row['example']} has no header: its first row names none of {', '.join(columns)}")
+        found[row["head"]] = names
+    return heads, found
 
 
 def scan_increments(spark: SparkSession, paths: list[str], entity: str) -> DataFrame:
-    """Scan flat increment files by path or glob, aligning columns by header name.
+    """Scan increment files by path or glob, aligning columns by header name.
 
     Files written by different tool versions may order or name their columns
-    differently (a user feed once wrote ``own_subscribers`` for
-    ``subscribers``). Files are parsed without a header, and the distinct
-    header rows, a few however many files there are, tell where each landing
-    column is. Only where headers differ are rows joined to their file's. The
-    first header cell, unnamed or ``_c0``, is the row index. Cells after the
-    first ``len(columns) + SPARE_CELLS`` of a row are ignored, and files
-    without a header are left out. A pattern that matches no file gives an
-    empty result.
+    differently or leave some out (a user feed once wrote ``own_subscribers`` for
+    ``subscribers``). The first row of each file is its header; a file whose first
+    row names no landing column raises :class:`HeaderError`. Columns that a file
+    doesn't have are null and those with other names are left out. The row index
+    ``_c0`` is the column of that name or without one. Only where headers differ
+    are rows joined to their file's. A pattern that matches no file, and files
+    without any row, give an empty result.
     """
     columns = LANDING_COLUMNS[entity]
-    names = [f"cell_{i}" for i in range(len(columns) + SPARE_CELLS)]
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     try:
-        parsed = spark.read.options(**CSV_READ_OPTIONS).option("header", "false").schema(schema).csv(paths)
+        heads, layouts = _layouts(spark, paths, columns)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
+        layouts = {}
+    if not layouts:
         return spark.createDataFrame([], schema=_landing_struct(columns))
+    cells = [f"cell_{i}" for i in range(max(map(len, layouts.values())))]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in cells])
     path = F.col("_metadata.file_path")
     # An increment written by write_increments sits in a file_name=<name> folder.
     nested = F.regexp_extract(path, r"file_name=([^/]+)/[^/]*$", 1)
     file_name = F.when(nested != "", nested).otherwise(F.col("_metadata.file_name")).alias("file_name")
-    header = _is_header(F.array(*names), columns)
-    heads = parsed.where(header).select(path.alias("head_path"), F.array(*names).alias("head"))
-    layouts = [r["head"] for r in heads.select("head").distinct().orderBy("head").collect()]
-    if not layouts:
-        return spark.createDataFrame([], schema=_landing_struct(columns))
-    rows = parsed.where(~header).select(path.alias("path"), file_name, *names)
+    rows = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths).select(path.alias("path"), file_name, *cells)
     if len(layouts) > 1:
-        heads = heads.dropDuplicates(["head_path"])
         rows = rows.join(heads, rows["path"] == heads["head_path"])
 
-    def aligned(column: str) -> Column:
-        places = [(layout, layout.index(column)) for layout in layouts if column in layout]
+    def aligned(*names: str) -> Column:
+        places = {head: layout.index(n) for head, layout in layouts.items() for n in names[::-1] if n in layout}
         if len(layouts) == 1:
-            return F.col(names[places[0][1]]) if places else F.lit(None).cast("string")
-        found = [F.when(F.col("head") == F.array(*map(F.lit, layout)), F.col(names[at])) for layout, at in places]
-        return F.coalesce(*found, F.lit(None).cast("string"))
+            return next((F.col(cells[at]) for at in places.values()), F.lit(None).cast("string"))
+        return F.coalesce(*(F.when(F.col("head") == head, F.col(cells[at])) for head, at in places.items()), F.lit(None).cast("string"))
 
-    return rows.select("file_name", F.col(names[0]).alias("_c0"), *(aligned(c).alias(c) for c in columns))
+    return rows.select("file_name", aligned("_c0", "").alias("_c0"), *(aligned(c).alias(c) for c in columns))
 
 
 def _landing_struct(columns: list[str]) -> T.StructType:

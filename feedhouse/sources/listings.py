@@ -102,15 +102,16 @@ def rejection_reason(status: Column | str = "status", body: Column | str = "body
     """
     st = F.col(status) if isinstance(status, str) else status
     b = F.col(body) if isinstance(body, str) else body
-    # The parser stops after the first document; inside brackets, and as a
-    # field, what follows it no longer parses.
-    document = F.try_parse_json(F.concat(F.lit('{"page":'), b, F.lit("}")))
+    # A parser stops after the first document. As a field, and inside brackets,
+    # what follows it no longer parses.
+    strict = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"}
+    field = F.from_json(F.concat(F.lit('{"page":'), b, F.lit("}")), "page string, broken string", strict)
     alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
-    children = F.try_variant_get(document, "$.page.data.children", "array<variant>")
+    readable = b.isNotNull() & field["broken"].isNull() & F.coalesce(alone, F.lit(False))
     return (
         F.when(st.isNull() | (st != 200), F.lit("status"))
-        .when(document.isNull() | ~F.coalesce(alone, F.lit(False)), F.lit("not_json"))
-        .when(children.isNull(), F.lit("no_children"))
+        .when(~readable, F.lit("not_json"))
+        .when(F.from_json(b, LISTING_SCHEMA)["data"]["children"].isNull(), F.lit("no_children"))
     )
 
 
@@ -127,16 +128,23 @@ def valid_pages(pages: DataFrame) -> DataFrame:
     return pages.where(rejection_reason().isNull())
 
 
+def _last_values(rec: Column) -> Column:
+    """``rec`` with the last value of each key that it holds more than once."""
+    keys = F.array_distinct(F.map_keys(rec))
+    last = F.transform(keys, lambda k: F.element_at(F.filter(F.map_entries(rec), lambda e: e["key"] == k), -1)["value"])
+    return F.when(F.size(keys) < F.size(F.map_keys(rec)), F.map_from_arrays(keys, last)).otherwise(rec)
+
+
 def records(pages: DataFrame) -> DataFrame:
-    """One row per child of each valid page that is a record, with its
-    position among the page's children and the record as a text map."""
+    """One row per child object of each valid page, with its position among the
+    page's children and its record as a text map, null for a child without one."""
     parsed = valid_pages(pages).select(
         "page_id", "entity", "feed", "fetched_at", F.from_json("body", LISTING_SCHEMA).alias("doc")
     )
     page = ["page_id", "entity", "feed", "fetched_at"]
-    children = parsed.select(*page, F.posexplode("doc.data.children").alias("row_index", "child"))
-    read = children.select(*page, F.col("row_index").cast("bigint"), F.from_json("child", CHILD_SCHEMA).alias("child"))
-    return read.select(*page, "row_index", F.col("child.data").alias("rec")).where(F.col("rec").isNotNull())
+    children = parsed.select(*page, F.posexplode("doc.data.children").alias("row_index", "child")).where(F.col("child").startswith("{"))
+    read = children.select(*page, F.col("row_index").cast("bigint"), F.from_json("child", CHILD_SCHEMA)["data"].alias("rec"))
+    return read.withColumn("rec", _last_values(F.col("rec")))
 
 
 def _epoch_text(v: Column) -> Column:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from feedhouse.sources.increments import read_written_increments, scan_increments, write_increments
+import pytest
+
+from feedhouse.sources.increments import HeaderError, read_written_increments, scan_increments, write_increments
 from feedhouse.schemas import POST_LANDING_COLUMNS
 
 # Made-up post rows with awkward text, built for this test.
@@ -79,6 +81,24 @@ def test_rows_without_an_index_are_no_headers(spark, scratch):
     assert [(r["file_name"], r["_c0"], r["author"], r["author_flair_text"]) for r in got] == [(name, None, "score", "likes"), (name, "1", None, None)]
 
 
+def test_files_with_few_columns_align_by_name(spark, scratch):
+    # Made-up user increments with three different headers, two of them sparse.
+    day = f"{scratch}/new_redditors_2021_10_10"
+    write_flat(f"{day}-01_00_00_AM.csv", ",id,name,user_name", ["0,a1,t5_a1,u_ann"])
+    write_flat(f"{day}-02_00_00_AM.csv", "url,_c0,mine,id", ["/b,0,x,b2", '"/\n,",1,y'])
+    write_flat(f"{day}-03_00_00_AM.csv", "," + ",".join(f"extra_{i}" for i in range(60)) + ",id", ["0" + "," * 61 + "c3"])
+    write_flat(f"{day}-04_00_00_AM.csv", ",id,name,user_name", [])
+    got = {(r["_c0"], r["id"], r["name"], r["user_name"], r["url"]) for r in scan_increments(spark, [f"{day}-*.csv"], "user").collect()}
+    assert got == {("0", "a1", "t5_a1", "u_ann", None), ("0", "b2", None, None, "/b"), ("1", None, None, None, "/\n,"), ("0", "c3", None, None, None)}
+
+
+def test_a_file_without_a_header_raises(spark, scratch):
+    write_flat(f"{scratch}/new_redditors_2021_10_10-01_00_00_AM.csv", ",id,name", ["0,a1,t5_a1"])
+    write_flat(f"{scratch}/new_redditors_2021_10_10-02_00_00_AM.csv", "0,b2,t5_b2", ["1,c3,t5_c3"])
+    with pytest.raises(HeaderError, match="02_00_00_AM"):
+        scan_increments(spark, [f"{scratch}/new_*.csv"], "user")
+
+
 def test_scan_of_no_match_is_empty(spark, scratch):
     assert scan_increments(spark, [f"{scratch}/comments_2030_01_01-*.csv"], "post").count() == 0
 

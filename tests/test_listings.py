@@ -142,3 +142,21 @@ def test_malformed_pages_and_children(spark):
     reasons = {r.page_id: r.reason for r in quarantine_pages(pages).collect()}
     assert reasons == {1: "not_json", 2: "no_children", 5: "not_json", 6: "not_json", 7: "not_json"}
     assert sorted((r.page_id, r.row_index) for r in records(pages).collect()) == [(3, 0), (3, 4)]
+
+
+def test_repeated_keys_and_children_without_data(spark):
+    """Made-up pages that are valid JSON, if odd, and some that aren't."""
+    bodies = [
+        '{"data":{"children":[{"data":{"id":"a","id":"b","url":null}},{"kind":"t3"},{"data":null},null,"text",{"data":[1]}]},"z":1,"z":2}',
+        '{"data":{"children":[]}}', "[1]", "null", "1],[2", '1},{"page":2', "{'data':{'children':[]}}", '{"a":1} {"b":2}', "", None,
+    ]
+    pages = spark.createDataFrame(
+        [(i, "user", "new", dt.datetime(2021, 10, 1), 200, b) for i, b in enumerate(bodies)],
+        "page_id long, entity string, feed string, fetched_at timestamp, status int, body string",
+    )
+    rows = listings.flatten(pages, "user").orderBy("row_index").collect()
+    assert [(r.row_index, r.id, r.url) for r in rows] == [(0, "b", None), *((i, None, None) for i in (1, 2, 5))]
+    reasons = {r.page_id: r.reason for r in listings.quarantine_pages(pages).collect()}
+    assert reasons == {2: "no_children", 3: "no_children", **dict.fromkeys(range(4, 10), "not_json")}
+    drift = {r.field: (r.records, r.present, r.null_values) for r in listings.field_drift(pages).collect()}
+    assert drift == {"id": (4, 1, 0), "url": (4, 1, 1)}
