@@ -10,6 +10,11 @@ them); ``OUTPUT`` must not exist yet and gets the result as Parquet.
 
 merges the files that the warehouse hasn't loaded yet. Its tables are found
 again through the session's catalog, which must last, such as a Hive metastore.
+
+    python -m feedhouse catch-up CSV_FOLDER WAREHOUSE DATABASE
+
+makes up for missed nightly runs and prints each one's outcome. This warehouse is
+found again from its files and needs no catalog.
 """
 
 from __future__ import annotations
@@ -50,10 +55,30 @@ def load(argv: list[str]) -> int:
     return 0
 
 
+def catch_up(argv: list[str]) -> int:
+    from pyspark.sql import SparkSession
+
+    from feedhouse.plans import landed
+    from feedhouse.sources.warehouse import StoredWarehouse
+
+    parser = argparse.ArgumentParser(prog="feedhouse catch-up", description="Make up for missed nightly runs.")
+    parser.add_argument("folder", help="folder of CSV increments")
+    parser.add_argument("warehouse", help="root folder of the warehouse")
+    parser.add_argument("database", help="folder of its tables in there")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("feedhouse-catch-up").getOrCreate()
+    runs = landed.catch_up(StoredWarehouse(spark, args.warehouse, args.database), args.folder)
+    for run in runs.orderBy("run_date", "target").toLocalIterator():
+        print(f"{run['run_date']} {run['target']}: {run['files_loaded']} files loaded, {run['rows_after']} rows, {run['rejected']} rejected")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     if argv[:1] == ["load"]:
         return load(argv[1:])
+    if argv[:1] == ["catch-up"]:
+        return catch_up(argv[1:])
     parser = argparse.ArgumentParser(prog="feedhouse", description="Run a feedhouse job and write its result.")
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet inputs")

@@ -84,17 +84,17 @@ def _load_dimension(
     wh: Warehouse, landed: DataFrame, target: str, stage_fn, columns: list[str], as_of: date | None
 ) -> LoadResult:
     as_of = as_of or _today()
+    wh.settle(target)
     staged = wh.replace(STAGING[target], stage_fn(_unlogged(wh, landed, target)))
     rejected = staged.where(F.col("id").isNull())
     # One row per incoming id; read twice by the merge, so written once.
     latest = wh.replace(f"{STAGING[target]}_latest", latest_per_key(staged, [c for c in columns if c != "updated_date"]))
     merged = merge_dimension(wh.table(target), latest, as_of, columns)
-    wh.publish(target, merged)
+    wh.publish(target, merged, files=staged)
     rows_after = _check_count(wh, target, wh.last_published_rows)
     outcome = staged.agg(
         F.count_distinct("file_name").alias("files"), F.count(F.when(F.col("id").isNull(), 1)).alias("rejected")
     ).first()
-    wh.log_files(staged, target)
     return LoadResult(
         target=target,
         output=wh.table(target),

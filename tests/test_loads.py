@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,6 +130,34 @@ def test_fact_loads_stopped_anywhere_equal_uninterrupted(spark, odd, monkeypatch
     assert rows(stopped.table("post_fact")) == rows(full.table("post_fact"))
 
 
+@pytest.mark.parametrize(("method", "table", "after"), [("publish", "user_dim", False), ("append", "load_log", False), ("append", "load_log", True)])
+def test_user_loads_stopped_anywhere_equal_uninterrupted(spark, odd, monkeypatch, full_user_load, method, table, after):
+    user_rows = read_table(spark, odd, "user_rows")
+    wh = jobs.new_warehouse(spark, odd, "test_user_stop", tables=("user_dim", "load_log"))
+    stop_at(monkeypatch, wh, method, table, after)
+    with pytest.raises(RuntimeError):
+        loads.load_user_dimension(wh, user_rows, dt.date(2021, 10, 31))
+    loads.load_user_dimension(wh, user_rows, dt.date(2021, 10, 31))
+    assert (rows(wh.table("user_dim")), rows(wh.load_log().select("file_name", "target"))) == full_user_load
+
+
+@pytest.fixture(scope="module")
+def full_user_load(spark, odd):
+    wh = jobs.new_warehouse(spark, odd, "test_user_full", tables=("user_dim", "load_log"))
+    loads.load_user_dimension(wh, read_table(spark, odd, "user_rows"), dt.date(2021, 10, 31))
+    return rows(wh.table("user_dim")), rows(wh.load_log().select("file_name", "target"))
+
+
+def test_old_versions_go_when_asked(spark, odd):
+    wh = jobs.new_warehouse(spark, odd, "test_versions", tables=("user_dim", "load_log"))
+    for day in (30, 31):
+        loads.load_user_dimension(wh, read_table(spark, odd, "user_rows"), dt.date(2021, 10, day))
+    left = rows(wh.table("user_dim"))
+    wh.drop_old_versions()
+    assert rows(wh.table("user_dim")) == left
+    assert len([f for f in os.listdir(f"{wh.root}/versions".removeprefix("file:")) if not f.endswith("_files")]) == 1
+
+
 def test_failed_publish_keeps_every_old_row(spark, odd):
     wh = jobs.new_warehouse(spark, odd, "test_publish", tables=("user_dim",))
     before = rows(wh.table("user_dim"))
