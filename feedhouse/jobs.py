@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 from feedhouse import session as fs
 from feedhouse.operators import graph, history
 from feedhouse.operators.staging import stage_communities, stage_posts, stage_users
-from feedhouse.plans import audits, loads, reports
+from feedhouse.plans import audiences, audits, fact_batches, loads, pages, reports
 from feedhouse.schemas import (
     COMMUNITY_ATTRIBUTES,
     COMMUNITY_LANDING_COLUMNS,
     USER_ATTRIBUTES,
     USER_DIM_COLUMNS,
+    USER_DIM_SCHEMA,
     USER_LANDING_COLUMNS,
 )
 from feedhouse.sources import increments, keyed_json, listings
 from feedhouse.sources.tables import landing_tables, read_table
-from feedhouse.sources.warehouse import Warehouse
+from feedhouse.sources.warehouse import StoredWarehouse, Warehouse
 
 WAREHOUSE_TABLES = ("user_dim", "community_dim", "post_fact", "load_log")
 
@@ -87,6 +88,13 @@ def load_user_dimension(spark: SparkSession, root: str, as_of: date = RUN_DATE)
     return loads.load_user_dimension(wh, read_table(spark, root, "user_rows"), as_of).output
 
 
+def load_user_dimension_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The rows without an id that a user load rejects, kept in a table of their own."""
+    wh = new_warehouse(spark, root, "load_user_dimension_rejects", tables=("load_log",))
+    wh.create_if_absent("user_dim", USER_DIM_SCHEMA)
+    return loads.load_user_dimension(wh, read_table(spark, root, "user_rows"), RUN_DATE).rejected.drop("id")
+
+
 def load_user_dimension_compat(spark: SparkSession, root: str, as_of: date = RUN_DATE) -> DataFrame:
     """The legacy user merge over every landed row (copies included, load log ignored);
     ``user_dim`` is overwritten with its text-typed result.
@@ -127,6 +135,25 @@ def backfill_post_fact(spark: SparkSession, root: str) -> DataFrame:
     return loads.backfill_post_fact(wh, read_table(spark, root, "post_rows")).output
 
 
+def reload_post_fact_day(spark: SparkSession, root: str, day: date = date(2021, 10, 4)) -> DataFrame:
+    """The fact after one day's batch, loaded from the files that had landed by then, is
+    replaced with all of the day's files."""
+    wh = StoredWarehouse(spark, fs.run_folder(spark, "reload_post_fact_day"), "social")
+    for table in ("post_fact", "load_log"):
+        wh.replace(table, read_table(spark, root, table))
+    posts = read_table(spark, root, "post_rows")
+    fact_batches.reload_day(wh, posts.join(wh.logged_files("post_fact"), "file_name", "left_semi"), day)
+    return fact_batches.reload_day(wh, posts, day)
+
+
+def warehouse_from_listing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Activity per community and day in fetched listing pages, after these have gone
+    through landing, both dimensions and the post fact."""
+    wh = new_warehouse(spark, root, "warehouse_from_listing_pages", tables=("user_dim", "community_dim", "post_fact"))
+    facts = pages.load_pages(wh, read_table(spark, root, "listing_pages"), f"{wh.root}/landed", RUN_DATE)
+    return pages.community_activity(facts, wh.table("user_dim"), wh.table("community_dim"))
+
+
 def load_author_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild ``author`` from the current user and community dimensions."""
     wh = new_warehouse(spark, root, "load_author_dimension", tables=("user_dim", "community_dim"))
@@ -181,10 +208,10 @@ def export_communities_keyed_json(spark: SparkSession, root: str) -> DataFrame:
 
 def _land(spark: SparkSession, root: str, entity: str, name: str) -> DataFrame:
     folder = fs.run_folder(spark, name)
-    pages = read_table(spark, root, "listing_pages")
-    listings.quarantine_pages(pages.where(F.col("entity") == entity)).write.parquet(f"{folder}/quarantine")
+    fetched = read_table(spark, root, "listing_pages")
+    listings.quarantine_pages(fetched.where(F.col("entity") == entity)).write.parquet(f"{folder}/quarantine")
     landing_entity = "post" if entity in ("submission", "comment") else entity
-    increments.write_increments(listings.flatten(pages, entity), f"{folder}/increments", landing_entity)
+    increments.write_increments(listings.flatten(fetched, entity), f"{folder}/increments", landing_entity)
     landed = increments.read_written_increments(spark, f"{folder}/increments", landing_entity)
     cols = [c for c in landed.columns if c not in ("file_name", "_c0", "own_subscribers")]
     return landed.select("file_name", F.col("_c0").cast("bigint").alias("row_index"), *cols)
@@ -417,6 +444,42 @@ def fact_author_coverage(spark: SparkSession, root: str) -> DataFrame:
     return reports.fact_author_coverage(read_table(spark, root, "post_fact"), read_table(spark, root, "user_dim"))
 
 
+def author_dimension_star_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact row with the rows of the author dimension that bear its author's name."""
+    authors = loads.author_rows(read_table(spark, root, "user_dim"), read_table(spark, root, "community_dim"))
+    return audiences.author_dimension_star_join(read_table(spark, root, "post_fact"), authors)
+
+
+def activity_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, score and authors with all subtotals by place and period."""
+    return audiences.activity_rollup(read_table(spark, root, "post_fact"), read_table(spark, root, "community_dim"))
+
+
+def posts_with_community_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed post with its community's name, type and size when it was written."""
+    return audiences.posts_with_community_as_of(_posts(spark, root), _communities(spark, root), read_table(spark, root, "community_dim"))
+
+
+def community_hourly_counts_window(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly counts per community, and what a stream with a watermark of a day drops."""
+    return audiences.community_hourly_counts_window(_posts(spark, root))
+
+
+def community_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten communities for each author that share audience with those they post in."""
+    return audiences.community_recommendations(_posts(spark, root))
+
+
+def author_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each week's new authors who post again in later weeks."""
+    return audiences.author_retention_cohorts(_posts(spark, root))
+
+
+def author_reply_network(spark: SparkSession, root: str) -> DataFrame:
+    """Who answers whom in comment threads."""
+    return audiences.author_reply_network(read_table(spark, root, "comment_rows"))
+
+
 # --- graph -------------------------------------------------------------------------------
 
 

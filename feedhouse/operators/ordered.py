@@ -109,3 +109,39 @@ def running_total(
     scanned = df.withColumn("_within", F.sum(value).over(inner))
     joined = join_null_safe(scanned, offsets, [*key, bucket])
     return joined.withColumn(out, (F.col("_within") + F.col("_offset")).cast("bigint")).drop("_within", "_offset")
+
+
+def last_known(df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` of the same key up to and including
+    each row in ``order`` (NULL if there is none yet)."""
+    inner = (
+        Window.partitionBy(*key, bucket)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    before = _summary_window(key, bucket).rowsBetween(Window.unboundedPreceding, -1)
+    known = (
+        df.groupBy(*key, bucket)
+        .agg(F.max_by(F.col(value), F.when(F.col(value).isNotNull(), _order_struct(order))).alias("_bucket_last"))
+        .withColumn("_carry", F.last("_bucket_last", ignorenulls=True).over(before))
+        .drop("_bucket_last")
+    )
+    joined = join_null_safe(df.withColumn("_within", F.last(value, ignorenulls=True).over(inner)), known, [*key, bucket])
+    return joined.withColumn(out, F.coalesce("_within", "_carry")).drop("_within", "_carry")
+
+
+def greatest_before(df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of the same key before each row in
+    ``order`` (NULL for the first row)."""
+    inner = (
+        Window.partitionBy(*key, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    before = _summary_window(key, bucket).rowsBetween(Window.unboundedPreceding, -1)
+    peaks = (
+        df.groupBy(*key, bucket)
+        .agg(F.max(value).alias("_bucket_max"))
+        .withColumn("_carry", F.max("_bucket_max").over(before))
+        .drop("_bucket_max")
+    )
+    joined = join_null_safe(df.withColumn("_within", F.max(value).over(inner)), peaks, [*key, bucket])
+    return joined.withColumn(out, F.greatest("_within", "_carry")).drop("_within", "_carry")

@@ -6,7 +6,7 @@ They are tests of the DataFrame jobs, kept beside the code they check.
 """
 
 from feedhouse.operators import history_sql
-from feedhouse.plans import audits_sql, loads_sql, reports_sql
+from feedhouse.plans import audiences_sql, audits_sql, loads_sql, reports_sql
 
 ORACLE_SQL: dict[str, str] = {
     "stage_users": loads_sql.STAGE_USERS,
@@ -19,6 +19,7 @@ ORACLE_SQL: dict[str, str] = {
     "load_post_fact": loads_sql.LOAD_POST_FACT,
     "load_post_fact_compat": loads_sql.LOAD_POST_FACT_COMPAT,
     "backfill_post_fact": loads_sql.BACKFILL_POST_FACT,
+    "reload_post_fact_day": loads_sql.RELOAD_POST_FACT_DAY,
     "load_author_dimension": loads_sql.LOAD_AUTHOR_DIMENSION,
     "load_author_dimension_compat": loads_sql.LOAD_AUTHOR_DIMENSION_COMPAT,
     "users_as_of": loads_sql.USERS_AS_OF,
@@ -62,4 +63,12 @@ ORACLE_SQL: dict[str, str] = {
     "duplicate_listing_pages": audits_sql.DUPLICATE_LISTING_PAGES,
     "user_history_scd2": history_sql.USER_HISTORY_SCD2,
     "community_history_scd2": history_sql.COMMUNITY_HISTORY_SCD2,
+    "posts_with_community_as_of": audiences_sql.POSTS_WITH_COMMUNITY_AS_OF,
+    "community_hourly_counts_window": audiences_sql.COMMUNITY_HOURLY_COUNTS_WINDOW,
+    "community_recommendations": audiences_sql.COMMUNITY_RECOMMENDATIONS,
+    "author_retention_cohorts": audiences_sql.AUTHOR_RETENTION_COHORTS,
+    "author_reply_network": audiences_sql.AUTHOR_REPLY_NETWORK,
+    "author_dimension_star_join": audiences_sql.AUTHOR_DIMENSION_STAR_JOIN,
+    "load_user_dimension_rejects": audiences_sql.LOAD_USER_DIMENSION_REJECTS,
+    "activity_rollup": audiences_sql.ACTIVITY_ROLLUP,
 }

@@ -86,7 +86,7 @@ def _load_dimension(
     as_of = as_of or _today()
     wh.settle(target)
     staged = wh.replace(STAGING[target], stage_fn(_unlogged(wh, landed, target)))
-    rejected = staged.where(F.col("id").isNull())
+    rejected = wh.replace(f"rejected_{target}", staged.where(F.col("id").isNull()))
     # One row per incoming id; read twice by the merge, so written once.
     latest = wh.replace(f"{STAGING[target]}_latest", latest_per_key(staged, [c for c in columns if c != "updated_date"]))
     merged = merge_dimension(wh.table(target), latest, as_of, columns)
@@ -110,7 +110,7 @@ def load_user_dimension(wh: Warehouse, user_rows: DataFrame, as_of: date | None
 
     Matched ids take their latest increment row stamped ``as_of``, new ids
     are inserted unstamped, absent ids are kept and null ids are returned as
-    rejected rows.
+    rejected rows, from the table ``rejected_user_dim``.
     """
     return _load_dimension(wh, user_rows, "user_dim", stage_users, USER_DIM_COLUMNS, as_of)
 

@@ -163,3 +163,18 @@ FROM user_dim
 UNION ALL
 SELECT id, subreddit_name, 'subreddit', strftime(created_date, '%Y-%m-%d') FROM community_dim
 """
+
+RELOAD_POST_FACT_DAY = f"""
+WITH {STAGED_POSTS},
+batch AS (
+  SELECT *, row_number() OVER (ORDER BY kind = 'comment', stamp, file_name, row_index) AS place
+  FROM staged_posts WHERE CAST(stamp AS DATE) = DATE '2021-10-04'
+)
+SELECT CAST(NULL AS DATE) AS batch_day, author, author_flair_text, post_text, likes, subreddit, subreddit_id, parent_id,
+  created_date, score, post_url, seq_id
+FROM post_fact
+UNION ALL
+SELECT DATE '2021-10-04', author, author_flair_text, post_text, likes, subreddit, subreddit_id, parent_id,
+  created_date, score, post_url, place + (SELECT coalesce(max(seq_id), 0) FROM post_fact)
+FROM batch
+"""

@@ -175,9 +175,10 @@ def increment_file_name(entity: str, feed: Column | str = "feed", fetched_at: Co
     return F.concat(f, F.lit(f"_{infix}_"), stamp, F.lit(".csv"))
 
 
-def flatten(pages: DataFrame, entity: str) -> DataFrame:
+def flatten(pages: DataFrame, entity: str, by_page: bool = False) -> DataFrame:
     """Landed increment rows of one entity from its valid listing pages:
-    ``file_name``, ``row_index`` and the landed text columns."""
+    ``file_name``, ``row_index`` and the landed text columns. With ``by_page``, the
+    page's number follows the file name, so that no two pages share one."""
     fields = ENTITIES[entity][0]
     recs = records(pages.where(F.col("entity") == entity))
     cols = []
@@ -187,7 +188,10 @@ def flatten(pages: DataFrame, entity: str) -> DataFrame:
             cols.append(F.lit(const).alias(out))
         else:
             cols.append(_field_text(F.col("rec"), src).alias(out))
-    return recs.select(increment_file_name(entity).alias("file_name"), "row_index", *cols)
+    name = increment_file_name(entity)
+    if by_page:
+        name = F.concat(name, F.lit("@"), F.lpad(F.col("page_id").cast("string"), 19, "0"))
+    return recs.select(name.alias("file_name"), "row_index", *cols)
 
 
 def flatten_posts(pages: DataFrame) -> DataFrame:

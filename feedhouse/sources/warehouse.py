@@ -234,8 +234,18 @@ class StoredWarehouse(Warehouse):
     def exists(self, table: str) -> bool:
         return bool(self._versions(table))
 
+    def _parts(self, table: str) -> list[str]:
+        return [f"{self._folder(table)}/{name}" for name in self._versions(table)]
+
     def table(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self._folder(table)}/{name}" for name in self._versions(table)))
+        return self.spark.read.parquet(*self._parts(table))
+
+    def tables_like(self, prefix: str) -> DataFrame | None:
+        """All rows of the tables whose names start with ``prefix``, which must have
+        the same columns, or None if there is no such table."""
+        pattern, fs = _hadoop_path(self.spark, f"{self._folder(prefix)}*/*-full-*/_SUCCESS")
+        names = {found.getPath().getParent().getParent().getName() for found in fs.globStatus(pattern) or []}
+        return self.spark.read.parquet(*(part for name in sorted(names) for part in self._parts(name))) if names else None
 
     def _write(self, table: str, df: DataFrame, kind: str, files: DataFrame | None = None) -> DataFrame:
         past = self._versions(table)

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "listing_pages", "user_rows", "community_rows", "post_rows",
-    "user_dim", "community_dim", "post_fact", "load_log",
+    "user_dim", "community_dim", "post_fact", "load_log", "comment_rows",
 )
 
 
