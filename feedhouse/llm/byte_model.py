@@ -369,7 +369,9 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
         return work
 
     kinds = {"word": T.BinaryType(), **dict.fromkeys(["times", "n_tokens", "n_known"], T.LongType()), "base_score": T.DoubleType()}
-    rows = keyed(docs, doc_id, text).withColumn("size", F.octet_length("text"))
+    # A 32-bit hash, as it is shuffled with every rare context: of texts that
+    # share an id, or have none, one pair in 2**32 gets the mean of both scores.
+    rows = keyed(docs, doc_id, text).withColumns({"row_hash": F.hash("text"), "size": F.octet_length("text")})
     parts = expand_rows(rows, ["text"], [T.StructField(n, k) for n, k in kinds.items()], start)
     # A text's own row gets a key that no word equals and that spreads evenly.
     own = F.concat(F.lit(" "), F.col("row_hash").cast("string")).cast("binary")

@@ -131,7 +131,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies of a text remove each other's words. Other columns pass through;
     those named like a new one are replaced.
     """
-    rows = keyed(docs, doc_id, text, others=True)
+    # Here a row is named by 96 bits, of which 32 travel with a place in the text.
+    name = {"row_id": F.xxhash64("row_id", "row_hash"), "row_hash": F.hash("text")}
+    rows = keyed(docs, doc_id, text, others=True).withColumns(name)
     packed = _packed(rows)
     found = attach(packed, repeated_windows(rows, packed, window))
 

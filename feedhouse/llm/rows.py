@@ -9,13 +9,13 @@ KEY = ["row_id", "row_hash"]
 
 
 def keyed(df: DataFrame, row_id: str, text: str, others: bool = False) -> DataFrame:
-    """``row_id`` and a hash of the text, which together name a row, and the
+    """``row_id`` and a 64-bit hash of the text, which together name a row, and the
     text itself. Rows alike in both are copies and get equal results; rows
     that share an id but not the text are told apart. With ``others``, the
     struct ``row`` holds the columns other than the text."""
     words = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     rest = [F.struct(*(f"`{c}`" for c in df.columns if c != text)).alias("row")] if others else []
-    return df.select(F.col(f"`{row_id}`").alias("row_id"), F.hash(words).alias("row_hash"), words.alias("text"), *rest)
+    return df.select(F.col(f"`{row_id}`").alias("row_id"), F.xxhash64(words).alias("row_hash"), words.alias("text"), *rest)
 
 
 def same_row(left: DataFrame, right: DataFrame) -> Column:

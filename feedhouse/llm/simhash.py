@@ -4,11 +4,13 @@ A fingerprint has 64 bits; a bit is set where more than half of the hashes
 of a text's word shingles have it set. Documents whose fingerprints differ
 in few bits are linked, and links join documents into groups.
 
-Two fingerprints that differ in at most ``d`` bits agree in all but ``d`` of
-eight bytes, so each distinct fingerprint goes to one bucket for every choice
-of ``8 - d`` bytes, keyed by these. A bucket's members vary in ``d`` bytes
-only, which bounds its size whatever the data (65,536 for two). Within a
-bucket, a Gray-order hierarchical index finds the links.
+Fingerprints are cut into one block of bits more than the limit, so two that are
+linked agree in a whole block at least. Each distinct fingerprint goes to one
+bucket for every block, keyed by as many of its bits as leave some thousand
+fingerprints together. There, a Gray-order hierarchical index finds the links.
+Where many fingerprints agree in a block, as those of texts made from one template
+may, their bucket is cut up: they meet again in smaller ones, keyed by all but
+``limit`` of their eight bytes, which hold 65,536 at most for two bits.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +30,7 @@ from feedhouse.session import checkpoint_root
 
 SEED = 42
 FANOUT = 8
+BUCKET, LARGEST_BUCKET = 2048, 1 << 14
 QUERY_BLOCK = 4096
 SHINGLE_BLOCK = 100_000
 
@@ -117,13 +120,10 @@ class GrayIndex:
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def spanning_links(codes: list[int], limit: int) -> list[tuple[int, int]]:
+def spanning_links(codes: np.ndarray, limit: int) -> list[tuple[int, int]]:
     """Links that connect whatever chains of near codes connect in a bucket:
     at most one fewer than its codes."""
-    if len(codes) == 2:
-        a, b = codes
-        return [(a, b)] if ((a ^ b) & (2**64 - 1)).bit_count() <= limit else []
-    index = GrayIndex(np.array(codes, np.int64).view(np.uint64))
+    index = GrayIndex(codes.view(np.uint64))
     signed = index.codes.view(np.int64).tolist()
     parent, out = list(range(len(signed))), []
 
@@ -140,25 +140,41 @@ def spanning_links(codes: list[int], limit: int) -> list[tuple[int, int]]:
     return out
 
 
+def _mask(bits: int) -> Column:
+    return F.lit(bits - (1 << 64) if bits >> 63 else bits)
+
+
+def _in_buckets(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
+    """Each fingerprint once for each mask, with the bits that it leaves of it."""
+    keys = (F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(_mask(m)).alias("bits")) for i, m in enumerate(masks))
+    return fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("key")).select("fingerprint", "key.*")
+
+
+def block_masks(count: int, limit: int) -> list[int]:
+    """The leading bits of each of ``limit + 1`` blocks, as many as cut ``count``
+    random fingerprints into buckets of about ``BUCKET``."""
+    edges = [64 * i // (limit + 1) for i in range(limit + 2)]
+    wanted = max(1, count // BUCKET).bit_length() - 1
+    masks = [sum(1 << (63 - bit) for bit in range(a, min(b, a + wanted))) for a, b in zip(edges, edges[1:])]
+    return masks if wanted else [0]
+
+
 def fingerprint_links(fingerprints: DataFrame, limit: int = 2) -> DataFrame:
     """Links (a, b) between distinct values of the column ``fingerprint``
     that differ in at most ``limit`` bits: enough of them to connect every
     group that such links form."""
-    masks = [sum(0xFF << (8 * byte) for byte in chosen) for chosen in combinations(range(8), 8 - limit)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keys = F.array(*(F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)))
-    buckets = (
-        fingerprints.select("fingerprint", F.explode(keys).alias("key"))
-        .groupBy("key.choice", "key.bits")
-        .agg(F.collect_list("fingerprint").alias("codes"))
-        .where(F.size("codes") > 1)
-        .select("codes")
-    )
+    blocks = _in_buckets(fingerprints, block_masks(fingerprints.count(), limit))
+    sizes = blocks.groupBy("mask", "bits").agg(F.count(F.lit(1)).alias("size"))
+    crowded = sizes.where(F.col("size") > LARGEST_BUCKET).select("mask", "bits")
+    crowd = blocks.join(crowded, ["mask", "bits"], "left_semi").select("fingerprint").distinct()
+    smaller = _in_buckets(crowd, [sum(0xFF << (8 * byte) for byte in chosen) for chosen in combinations(range(8), 8 - limit)])
+    parted = blocks.join(crowded, ["mask", "bits"], "left_anti").unionByName(smaller.withColumn("mask", -1 - F.col("mask")))
+    buckets = parted.groupBy("mask", "bits").agg(F.collect_list("fingerprint").alias("codes")).where(F.size("codes") > 1).select("codes")
 
     def search(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                pairs = [p for codes in batch.column(0).slice(at, 1024).to_pylist() for p in spanning_links(codes, limit)]
+            for codes in batch.column(0):
+                pairs = spanning_links(codes.values.to_numpy(), limit)
                 a, b = zip(*pairs) if pairs else ((), ())
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 

@@ -64,31 +64,37 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def propagate(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float, max_rounds: int = 500) -> DataFrame:
-    """Personalised PageRank (host, weight) from ``seeds`` along ``links``.
-
-    Weight at a host without links stays there. Rounds go on until what they
-    move is below ``tolerance`` of all weight. Each round's shares are written
-    out, so a lost executor doesn't bring back earlier rounds.
+def propagate(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float, max_rounds: int = 10_000) -> tuple[DataFrame, float]:
+    """Personalised PageRank from ``seeds`` (walk, host, weight) along ``links``
+    (walk, host, to, links), for several walks at once, and the weight that is left.
+
+    Weight at a host without links stays there. Rounds go on until every host within
+    reach is reached and the weight still on its way can't turn the order of any two
+    walks at a host, or is below ``tolerance`` of all weight. Each round is written
+    out, so a lost executor doesn't bring back earlier ones.
     """
-    total = links.groupBy("host").agg(F.sum("links").alias("total"))
-    shares = links.join(total, "host").select("host", "to", (F.col("links") / F.col("total")).alias("share")).checkpoint()
-    rounds = [seeds]
-    start = left = seeds.agg(F.sum("weight")).first()[0] or 0.0
-    while left > tolerance * start:
-        if len(rounds) > max_rounds:
-            raise RuntimeError(f"the link graph did not settle in {max_rounds} rounds")
-        # what arrives after one more link; the sum over all rounds is the fixed point
-        moved = (
-            rounds[-1]
-            .join(shares, "host", "left")
-            .groupBy(F.coalesce("to", "host").alias("host"))
+    total = links.groupBy("walk", "host").agg(F.sum("links").alias("total"))
+    shares = links.join(total, ["walk", "host"]).select("walk", "host", "to", (F.col("links") / F.col("total")).alias("share")).checkpoint()
+    moving, standing = seeds, seeds.withColumn("weight", (1 - damping) * F.col("weight")).checkpoint()
+    start, reached = seeds.agg(F.sum("weight")).first()[0] or 0.0, standing.count()
+    left = start * damping
+    for _ in range(max_rounds):
+        moving = (
+            moving.join(shares, ["walk", "host"], "left")
+            .groupBy("walk", F.coalesce("to", "host").alias("host"))
             .agg(F.sum(damping * F.col("weight") * F.coalesce("share", F.lit(1.0))).alias("weight"))
             .checkpoint()
         )
-        rounds.append(moved)
-        left = moved.agg(F.sum("weight")).first()[0] or 0.0
-    return reduce(DataFrame.unionByName, rounds).groupBy("host").agg(((1 - damping) * F.sum("weight")).alias("weight"))
+        arrived = moving.withColumn("weight", (1 - damping) * F.col("weight"))
+        standing = standing.unionByName(arrived).groupBy("walk", "host").agg(F.sum("weight").alias("weight")).checkpoint()
+        left *= damping
+        before, reached = reached, standing.count()
+        if before == reached:
+            apart = standing.groupBy("host").agg((F.max("weight") - F.min("weight")).alias("apart"), F.count(F.lit(1)).alias("walks"))
+            closest = apart.where(F.col("walks") > 1).agg(F.min("apart")).first()[0]
+            if closest is None or left < closest or left <= tolerance * start:
+                return standing, left
+    raise RuntimeError(f"the link graph did not settle in {max_rounds} rounds")
 
 
 def judge_pages(
@@ -98,11 +104,12 @@ def judge_pages(
     html: str = "html",
     rules: list[Rule] | None = None,
     damping: float = 0.5,
-    tolerance: float = 1e-3,
+    tolerance: float = 1e-9,
 ) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``
     (the longest that fits, or null), ``verdict`` (allow or block), and the
-    host's ``trust`` and ``distrust``.
+    host's ``trust`` and ``distrust``. Where these are the same but for ``tolerance``
+    of all pages that rules judge, the host is allowed.
 
     An address that is null or has no :// has an empty host and path, and is
     allowed, as is a host that neither trust nor distrust reaches. Null html
@@ -121,19 +128,18 @@ def judge_pages(
     links = host_links(judged).checkpoint()
     seeds = judged.where(F.col("by_rule").isNotNull()).groupBy("host", "by_rule").agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint()
 
-    def spread(verdict: str, along: DataFrame, name: str) -> DataFrame:
-        start = seeds.where(F.col("by_rule") == verdict).select("host", "weight")
-        return propagate(start, along, damping, tolerance).withColumnRenamed("weight", name)
-
-    back = links.select(F.col("to").alias("host"), F.col("host").alias("to"), "links")
-    hosts = spread("allow", links, "trust").join(spread("block", back, "distrust"), "host", "full")
+    back = links.select(F.lit("block").alias("walk"), F.col("to").alias("host"), F.col("host").alias("to"), "links")
+    both = links.select(F.lit("allow").alias("walk"), "host", "to", "links").unionByName(back)
+    standing, left = propagate(seeds.withColumnRenamed("by_rule", "walk"), both, damping, tolerance)
+    weight = {name: F.sum(F.when(F.col("walk") == walk, F.col("weight"))).alias(name) for name, walk in (("trust", "allow"), ("distrust", "block"))}
+    hosts = standing.groupBy("host").agg(*weight.values())
     trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
     return judged.drop("html").join(hosts, "host", "left").select(
         "page_id",
         "host",
         "path",
         "rule",
-        F.coalesce("by_rule", F.when(distrust > trust, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("by_rule", F.when((distrust > trust) & ((trust == 0) | (distrust - trust > left)), "block").otherwise("allow")).alias("verdict"),
         trust.alias("trust"),
         distrust.alias("distrust"),
     )

@@ -29,6 +29,29 @@ def test_judge_pages(spark):
     assert url_filter.judge_pages(pages.where("false")).count() == 0
 
 
+def test_verdicts_reach_far_and_equal_a_dense_solution(spark):
+    """A made-up chain of 16 hosts to a blocked one, beside hosts that link at random."""
+    draw, n = np.random.default_rng(3), 40
+    names = [f"h{i}.com" for i in range(n)]
+    links = {i: [i + 1] for i in range(15)} | {15: [], 16: [], 17: []} | {i: draw.integers(16, n, 3).tolist() for i in range(18, n)}
+    rules = [url_filter.Rule("block", names[i]) for i in (15, 16)] + [url_filter.Rule("allow", names[i]) for i in (17, 18)]
+    rows = [(i, f"http://{names[i]}/", "".join(f'<a href="http://{names[j]}/">x</a>' for j in to)) for i, to in links.items()]
+    got = {r.page_id: r for r in url_filter.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules=rules).collect()}
+
+    def spread(seeds, edges):
+        step = np.zeros((n, n))
+        for a, b in edges:
+            step[b, a] += 1
+        step += np.diag(step.sum(0) == 0)
+        return np.linalg.solve(np.eye(n) - 0.5 * step / step.sum(0), 0.5 * np.isin(np.arange(n), seeds))
+
+    forward = [(a, b) for a, to in links.items() for b in to]
+    trust, distrust = spread([17, 18], forward), spread([15, 16], [(b, a) for a, b in forward])
+    assert got[0].verdict == "block" and got[0].distrust > 0
+    for i in set(range(n)) - {15, 16, 17, 18}:
+        assert got[i].verdict == ("block" if distrust[i] > trust[i] else "allow")
+
+
 def test_top_inner_products(spark, monkeypatch):
     monkeypatch.setattr(top_k, "CANDIDATE_BLOCK", 100)
     rng = np.random.default_rng(1)
@@ -55,6 +78,17 @@ def test_pipeline_stages(spark, odd):
         assert stage(spark, docs.where("false"), odd).columns == docs.columns
 
 
+def test_passage_stage_keeps_columns_and_null_texts(spark):
+    """Made-up documents with columns named like the stage's own."""
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [(1, f"a {passage}", 42, 5, "x", [1]), (2, f"{passage}  b", 40, 6, "y", []), (3, None, None, 7, "z", None), (4, " c  d ", 6, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, n_words int, kept string, removed array<int>")
+    out = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert out.columns == docs.columns
+    want = [(1, "a", 1, *rows[0][3:]), (2, "b", 1, *rows[1][3:]), rows[2], rows[3]]
+    assert sorted(tuple(r) for r in out.collect()) == want
+
+
 def test_pipeline_keeps_one_document_of_each_group(spark):
     """Made-up documents that share an id, or have none."""
     def text(word):

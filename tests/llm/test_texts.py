@@ -200,3 +200,39 @@ def test_license_words_follow_the_pattern(spark, odd):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     want = {r.doc_id: len(word.findall((r.text or "").encode().lower().decode())) for r in read_table(spark, odd, "documents").collect()}
     assert {r.doc_id: r.n_words for r in jobs.scan_document_licenses(spark, odd).collect()} == want
+
+
+def test_fingerprint_links_equal_all_pairs(spark, monkeypatch):
+    """Made-up fingerprints: at random, in chains, and many that share most bits."""
+    monkeypatch.setattr(simhash, "BUCKET", 64)
+    monkeypatch.setattr(simhash, "LARGEST_BUCKET", 200)
+    draw = np.random.default_rng(5)
+    codes = draw.integers(0, 1 << 63, 1500, np.int64)
+    near = codes[:500] ^ (1 << draw.integers(0, 62, 500)) ^ (1 << draw.integers(0, 62, 500))
+    alike = codes[0] ^ draw.integers(0, 1 << 12, 600)
+    codes = np.unique(np.concatenate([codes, near, alike]))
+    frame = spark.createDataFrame([(int(c),) for c in codes], "fingerprint long")
+    links = {(r.a, r.b) for r in simhash.fingerprint_links(frame, 2).collect()}
+
+    def groups(pairs):
+        root = {int(c): int(c) for c in codes}
+
+        def find(c):
+            while root[c] != c:
+                c = root[c]
+            return c
+
+        for a, b in pairs:
+            a, b = sorted((find(a), find(b)))
+            root[b] = a
+        return {c: find(c) for c in root}
+
+    pairs = [(int(a), int(b)) for i, a in enumerate(codes) for b in codes[i + 1 :][np.bitwise_count(codes[i + 1 :] ^ a) <= 2]]
+    assert links and all((a ^ b).bit_count() <= 2 for a, b in links)
+    assert groups(links) == groups(pairs)
+
+
+def test_texts_without_an_id_are_told_apart(spark):
+    """Two made-up texts whose 32-bit hashes are equal."""
+    docs = spark.createDataFrame([(None, "plain words 74734"), (None, "cc by 10592")], "doc_id long, text string")
+    assert sorted(len(r.spans) for r in license_scan.scan_licenses(docs).collect()) == [0, 1]
