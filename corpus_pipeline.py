@@ -53,10 +53,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 35 words or more that occur anywhere
     else. Texts that lose nothing keep their white space."""
-    found = repeats.remove_repeats(docs, window=35)
-    text = F.when(F.size("removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {"text": text}
-    return found.withColumns(changed).select(docs.columns)
+    empty = new_name(docs, "no_text")
+    others = F.struct(*(c for c in docs.columns if c != "text"), F.col("text").isNull().alias(empty)).alias("document")
+    found = repeats.remove_repeats(docs.select("doc_id", "text", others), window=35)
+    text = F.when(F.size("removed") > 0, F.col("kept")).when(~F.col(f"document.{empty}"), F.col("text"))
+    changed = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
+    return found.select(*((changed[c] if c in changed else F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
