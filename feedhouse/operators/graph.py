@@ -179,7 +179,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     suffice.
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    # Often costly to find, and read twice.
+    edges = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()).checkpoint()
     alone = edges.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"))
     links = (
         edges.where(F.col("a") != F.col("b"))
