@@ -131,9 +131,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies of a text remove each other's words. Other columns pass through;
     those named like a new one are replaced.
     """
-    # Here a row is named by 96 bits, of which 32 travel with a place in the text.
-    name = {"row_id": F.xxhash64("row_id", "row_hash"), "row_hash": F.hash("text")}
-    rows = keyed(docs, doc_id, text, others=True).withColumns(name)
+    rows = keyed(docs, doc_id, text, others=True)
+    # 32 bits of the text's hash travel with each place. Rows without an id are told
+    # apart by 64 more; ids themselves stay, as they take less room in a shuffle.
+    name = F.coalesce("row_id", F.xxhash64("text").try_cast(rows.schema["row_id"].dataType))
+    rows = rows.withColumns({"row_id": name, "row_hash": F.hash("text")})
     packed = _packed(rows)
     found = attach(packed, repeated_windows(rows, packed, window))
 
