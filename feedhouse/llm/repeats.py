@@ -132,10 +132,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     those named like a new one are replaced.
     """
     rows = keyed(docs, doc_id, text, others=True)
-    # 32 bits of the text's hash travel with each place. Rows without an id are told
-    # apart by 64 more; ids themselves stay, as they take less room in a shuffle.
-    name = F.coalesce("row_id", F.xxhash64("text").try_cast(rows.schema["row_id"].dataType))
-    rows = rows.withColumns({"row_id": name, "row_hash": F.hash("text")})
+    # A 32-bit hash, as it travels with every place: texts that share an id, or have
+    # none, and this hash too are taken for one.
+    rows = rows.withColumn("row_hash", F.hash("text"))
     packed = _packed(rows)
     found = attach(packed, repeated_windows(rows, packed, window))
 
