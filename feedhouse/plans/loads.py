@@ -223,13 +223,18 @@ def load_post_fact(wh: Warehouse, post_rows: DataFrame, day: date | None = None)
     return _load_posts(wh, post_rows.where(named & (S.timestamp_to_date(S.stamp_from_file_name("file_name")) == F.lit(day))))
 
 
+def legacy_post_rows(post_rows: DataFrame, comment_day: str = "2021_10_10") -> DataFrame:
+    """The landed rows that the legacy fact load reads: every submission file
+    and one fixed day of comments."""
+    return post_rows.where(
+        ~F.col("file_name").startswith("comments_") | F.col("file_name").startswith(f"comments_{comment_day}")
+    )
+
+
 def load_post_fact_compat(wh: Warehouse, post_rows: DataFrame, comment_day: str = "2021_10_10") -> LoadResult:
     """The legacy fact load: every submission file plus one fixed day of
     comments, every delivered copy, keys seeded by the fact's row count."""
-    chosen = post_rows.where(
-        ~F.col("file_name").startswith("comments_") | F.col("file_name").startswith(f"comments_{comment_day}")
-    )
-    staged = wh.replace(STAGING["post_fact"], conform_posts(chosen, compat=True))
+    staged = wh.replace(STAGING["post_fact"], conform_posts(legacy_post_rows(post_rows, comment_day), compat=True))
     seed = wh.count("post_fact") if wh.exists("post_fact") else 0
     ordered = staged.withColumn("_kind_rank", F.when(F.col("kind") == "submission", 0).otherwise(1))
     rows = dense_keys(ordered, ["_kind_rank", "stamp", "file_name"], "row_index", seed).select(
