@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedhouse import session as fs
 from feedhouse.operators import graph, history
 from feedhouse.operators.staging import stage_communities, stage_posts, stage_users
-from feedhouse.plans import audiences, audits, fact_batches, loads, pages, reports, threads
+from feedhouse.plans import audiences, audits, fact_batches, forecasts, loads, pages, reports, threads
 from feedhouse.schemas import (
     COMMUNITY_ATTRIBUTES,
     COMMUNITY_LANDING_COLUMNS,
@@ -395,6 +395,11 @@ def reply_thread_depth(spark: SparkSession, root: str) -> DataFrame:
     return reports.reply_thread_depth(read_table(spark, root, "comment_rows"))
 
 
+def community_activity_forecast(spark: SparkSession, root: str, cutoff: date = date(2021, 10, 24)) -> DataFrame:
+    """Each community's expected posts for a week, beside those that came."""
+    return forecasts.community_activity_forecast(_posts(spark, root), cutoff)
+
+
 def comment_thread_view(spark: SparkSession, root: str) -> DataFrame:
     """Every comment with its place in its thread, answers below what they answer."""
     return threads.comment_thread_view(read_table(spark, root, "comment_rows"))
