@@ -40,16 +40,30 @@ PHRASES = [
     Notice("reserved", "all rights reserved", exact=True),
 ]
 
-# Customary wording of common licences and their short forms.
+# Customary wording of common licences and their short forms. A licence counts as found
+# by any of its sentences, so that excerpts and file headers are found as well.
 NOTICES = [
     Notice("apache-2.0", "licensed under the apache license version 2 0"),
+    Notice("apache-2.0", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that"),
+    Notice("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    Notice("bsd", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
+    Notice("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
     Notice("cc-by-nc", "licensed under cc by nc 4 0"),
     Notice("cc-by-sa", "licensed under a creative commons attribution sharealike license"),
+    Notice("cc0", "has waived all copyright and related or neighboring rights to"),
+    Notice("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
     Notice("gnu-gpl", "licensed under the gnu general public license version"),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    Notice("gnu-gpl", "is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"),
+    Notice("mit", "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software"),
     Notice("mit", "released under the mit license"),
     Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
+    Notice("mpl-2.0", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+    Notice("ofl-1.1", "this font software is licensed under the sil open font license version 1 1"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain"),
+    Notice("unlicense", "anyone is free to copy modify publish use compile sell or distribute this software"),
 ]
 
 LONGEST_NOTICE = 64
