@@ -103,8 +103,10 @@ def append_post_batch(spark: SparkSession, wh: Warehouse, checkpoint: str, batch
     wh.create_if_absent("post_stream_rows", "checkpoint string, batch_id bigint, file_name string, row_index bigint")
     streamed = wh.table("post_stream_rows").where(F.col("checkpoint") == checkpoint)
     # A file can arrive in parts: those this stream has begun are told apart by row.
-    elsewhere = wh.logged_files("post_fact").join(streamed, "file_name", "left_anti")
-    seen = streamed.where(F.col("batch_id") < batch_id).select("file_name", "row_index")
+    elsewhere = wh.logged_files("post_fact").join(streamed.select("file_name").distinct(), "file_name", "left_anti")
+    # Stored, these keys take a small part of the memory they take when read, so Spark
+    # would send all of them through the driver to every executor.
+    seen = streamed.where(F.col("batch_id") < batch_id).select("file_name", "row_index").hint("merge")
     fresh = stage_posts(batch.join(elsewhere, "file_name", "left_anti")).join(seen, ["file_name", "row_index"], "left_anti")
     staged = wh.replace("stg_post_stream", fresh)
     n = staged.count()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedhouse import jobs
 from feedhouse.operators.staging import stage_posts
+from feedhouse.schemas import POST_FACT_SCHEMA, landing_schema
 from feedhouse.sources.tables import read_table
 from feedhouse.sources.warehouse import Warehouse
 from feedhouse.streaming import streams
@@ -92,3 +93,19 @@ def test_replayed_post_batch_appends_once(spark, odd, scratch):
     streams.append_post_batch(spark, wh, f"{scratch}/ck", batch, 0)
     assert wh.count("post_fact") == appended
     assert wh.logged_files("post_fact").count() == batch.select("file_name").distinct().count()
+
+
+def test_rows_of_earlier_batches_are_not_broadcast(spark, scratch, monkeypatch, capsys):
+    wh = Warehouse(spark, scratch, "t_stream_seen")
+    wh.create_if_absent("post_fact", POST_FACT_SCHEMA)
+    replace = wh.replace
+    monkeypatch.setattr(wh, "replace", lambda table, df: (df.explain(), replace(table, df))[1])
+    schema = landing_schema("post")
+    for batch_id in range(2):
+        # Made up for the test: one file that arrives in two parts.
+        cells = {"file_name": "comments_2021_10_01-01_00_00_AM.csv", "_c0": str(batch_id)}
+        batch = spark.createDataFrame([tuple(cells.get(f.name) for f in schema)], schema)
+        streams.append_post_batch(spark, wh, f"{scratch}/ck", batch, batch_id)
+    assert wh.table("post_fact").count() == 2
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "row_index" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
