@@ -334,20 +334,15 @@ def title_word_counts(posts: DataFrame) -> DataFrame:
     """Word occurrences and titles per lower-cased word of submission titles.
 
     A word is a maximal run of Unicode letters, combining marks and decimal
-    digits; everything else separates words. The first
-    aggregate keys on (title row, word); all of a title's words sit in one
-    partition, so map-side combining reduces it to distinct pairs before
-    the shuffle.
+    digits; everything else separates words. Each title gives its words and,
+    marked as such, its distinct words, so a task holds one count per word
+    rather than one per title and word.
     """
-    words = posts.where((F.col("kind") == "submission") & F.col("post_text").isNotNull()).select(
-        "file_name",
-        "row_index",
-        F.explode(F.regexp_extract_all("post_text", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)).alias("w"),
-    )
-    per_title = words.groupBy("file_name", "row_index", F.lower("w").alias("word")).agg(F.count(F.lit(1)).alias("n"))
-    return per_title.groupBy("word").agg(
-        F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("titles")
-    )
+    words = F.transform(F.regexp_extract_all("post_text", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0), F.lower)
+    titles = posts.where((F.col("kind") == "submission") & F.col("post_text").isNotNull()).select(words.alias("words"))
+    marked = F.array(F.struct(F.lit(False).alias("once"), F.col("words")), F.struct(F.lit(True).alias("once"), F.array_distinct("words").alias("words")))
+    found = titles.select(F.inline(marked)).select("once", F.explode("words").alias("word"))
+    return found.groupBy("word").agg(F.count_if(~F.col("once")).alias("occurrences"), F.count_if("once").alias("titles"))
 
 
 def link_domain_counts(posts: DataFrame) -> DataFrame:

@@ -39,3 +39,10 @@ def test_unicode_rules(spark):
     )
     got = {r.word: (r.occurrences, r.titles) for r in title_word_counts(df).collect()}
     assert got == python_counts(titles)
+
+
+def test_titles_without_readable_row_index_count_each(spark):
+    rows = [("f", None, "submission", "Cats and cats"), ("f", None, "submission", "cats")]
+    df = spark.createDataFrame(rows, "file_name string, row_index bigint, kind string, post_text string")
+    got = {r.word: (r.occurrences, r.titles) for r in title_word_counts(df).collect()}
+    assert got == {"cats": (3, 2), "and": (1, 1)}
