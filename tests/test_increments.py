@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedhouse.sources.increments import HeaderError, read_written_increments, scan_increments, write_increments
 from feedhouse.schemas import POST_LANDING_COLUMNS
@@ -125,3 +126,18 @@ def test_random_text_round_trip(spark, scratch):
         assert got == dict(enumerate(values))
 
     check()
+
+
+def test_increments_written_again_replace_themselves(spark, scratch):
+    # Made-up names with characters that folder names can't hold, one long file, and no name at all.
+    names = ["comments_2021_10_10-01_00_00_AM.csv", "a b é%41 'x'#1*?=[^.csv", "東:\\{}.csv", None]
+    data = spark.range(30_000).withColumn("name", F.array(*map(F.lit, names))[(F.greatest(F.col("id"), F.lit(29_900)) % 4).cast("int")])
+    data = data.select(F.col("name").alias("file_name"), F.col("id").alias("row_index"), *(F.col("id").cast("string").alias(c) for c in POST_LANDING_COLUMNS))
+    for _ in range(2):
+        write_increments(data, f"{scratch}/inc", "post")
+    back = read_written_increments(spark, f"{scratch}/inc", "post")
+    want = {(r[0], str(r[1]), str(r[1])) for r in data.select("file_name", "row_index").collect()}
+    got = back.select("file_name", "_c0", "author").collect()
+    assert len(got) == 30_000 and {tuple(r) for r in got} == want
+    write_increments(data.limit(0), f"{scratch}/inc", "post", mode="overwrite")
+    assert read_written_increments(spark, f"{scratch}/inc", "post").isEmpty()
