@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from feedhouse.sources.increments import HeaderError, read_written_increments, scan_increments, write_increments
+from feedhouse.sources.increments import HeaderError, day_glob, read_written_increments, scan_increments, write_increments
 from feedhouse.schemas import POST_LANDING_COLUMNS
 
 # Made-up post rows with awkward text, built for this test.
@@ -141,3 +141,13 @@ def test_increments_written_again_replace_themselves(spark, scratch):
     assert len(got) == 30_000 and {tuple(r) for r in got} == want
     write_increments(data.limit(0), f"{scratch}/inc", "post", mode="overwrite")
     assert read_written_increments(spark, f"{scratch}/inc", "post").isEmpty()
+
+
+def test_day_is_found_in_one_listing(spark, scratch):
+    # Made-up files of two feeds and two days.
+    for name in ("comments_2021_10_10", "new_submission_2021_10_10", "comments_2021_10_11", "popular_submission_2021_10_10"):
+        write_flat(f"{scratch}/{name}-01_00_00_AM.csv", "," + ",".join(POST_LANDING_COLUMNS), ["0" + "," * 10])
+    globs = day_glob(scratch, ["comments", "new_submission"], "2021-10-10")
+    assert len(globs) == 1
+    found = {r["file_name"] for r in scan_increments(spark, globs, "post").collect()}
+    assert found == {"comments_2021_10_10-01_00_00_AM.csv", "new_submission_2021_10_10-01_00_00_AM.csv"}
