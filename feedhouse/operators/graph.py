@@ -69,6 +69,14 @@ def author_overlap(posts: DataFrame, min_shared: int = 3) -> DataFrame:
     return overlap_of(*numbered_sets(posts, min_shared), min_shared).drop("low", "high")
 
 
+def shared_author_graph(posts: DataFrame, min_shared: int = 3) -> tuple[DataFrame, DataFrame]:
+    """The communities of :func:`numbered_sets`, and an edge (a, b, w) between the numbers
+    of any two that share ``min_shared`` authors or more, with how many they share."""
+    communities, memberships = numbered_sets(posts, min_shared)
+    shared = shared_members(memberships, communities.count(), min_shared)
+    return communities.select("set", "subreddit_id"), shared.toDF("a", "b", "w")
+
+
 def minhash_signatures(pairs: DataFrame, num_hashes: int) -> DataFrame:
     """Per community: author count and ``num_hashes`` MinHash values.
 
