@@ -217,10 +217,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
     """Weighted PageRank over an undirected weighted edge list (a, b, w).
 
     rank(i) = (1 - d) / N + d * sum_j rank(j) * w(i, j) / W(j), W(j) being
-    the total weight at j. The iteration contracts by d in L1, so after a
-    step that changed the ranks by D in L1 every rank is within
-    d / (1 - d) * D of the fixed point; iterating stops once that bound is
-    below ``tol`` times the smallest possible rank (1 - d) / N.
+    the total weight at j. The iteration contracts by d both in L1 and in the
+    greatest rank(i) / W(i), so after a step that changed the ranks by D in one of
+    these, every rank is within d / (1 - d) * D of the fixed point in the same
+    measure. Iterating stops once either shows that no rank is off by more than
+    ``tol`` of itself.
     """
     edges = edges.checkpoint()
     spark = edges.sparkSession
@@ -228,17 +229,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")
     )
-    out_weight = directed.groupBy("src").agg(F.sum("w").alias("total_w"), F.count(F.lit(1)).alias("degree"))
-    # Transitions are laid out by source once; each step's ranks come out of
-    # the sum hash-partitioned the same way, so the join shuffles neither side
-    # and only the contributions move.
+    # Each node's edges are laid out in one row, by source, once. Each step's ranks come
+    # out of the sum hash-partitioned the same way, so the join shuffles neither side and
+    # only the contributions move; with the ranks as its hash table, it sorts neither.
     flows = (
-        directed.join(out_weight, "src")
-        .select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"))
-        .repartition(parts, "src")
+        directed.repartition(parts, "src")
+        .groupBy("src")
+        .agg(
+            F.collect_list(F.struct("dst", F.col("w").cast("double").alias("w"))).alias("to"),
+            F.sum("w").alias("total_w"),
+            F.count(F.lit(1)).alias("degree"),
+        )
         .checkpoint()
     )
-    nodes = out_weight.select(F.col("src").alias("node"), "degree", "total_w").checkpoint()
+    nodes = flows.select(F.col("src").alias("node"), "degree", "total_w").checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("subreddit_id"), F.lit(0.0).alias("rank"), "degree")
@@ -258,11 +262,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
     def step(r: DataFrame) -> DataFrame:
         # Every node has an edge and the edges run both ways, so every node
         # receives a contribution: no join back to the node list is needed.
+        sent = flows.join(r.hint("shuffle_hash"), "src").select((F.col("rank") / F.col("total_w")).alias("share"), F.explode("to").alias("to"))
         return (
-            flows.join(r, "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-            .select(F.col("dst").alias("src"), ((1 - damping) / n + damping * F.col("_in")).alias("rank"))
+            sent.groupBy(F.col("to.dst").alias("src"))
+            .agg(F.sum(F.col("share") * F.col("to.w")).alias("_in"))
+            .select("src", ((1 - damping) / n + damping * F.col("_in")).alias("rank"))
         )
 
     # Several iterations run as one job; lineage is cut after each group.
@@ -271,14 +275,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rou
         for _ in range(PAGERANK_STEPS_PER_JOB - 1):
             r = step(r)
         before_last = r.checkpoint()
-        new = step(before_last).checkpoint()
-        change = (
-            new.join(before_last.withColumnRenamed("rank", "_old"), "src")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
-            .first()[0]
-        )
-        ranks = new
-        if change is not None and damping / (1 - damping) * change <= tol * (1 - damping) / n:
+        ranks = step(before_last).checkpoint()
+        change = F.abs(F.col("rank") - F.col("_old"))
+        moved = ranks.join(before_last.withColumnRenamed("rank", "_old"), "src").join(nodes.withColumnRenamed("node", "src"), "src")
+        by_sum, by_weight = moved.agg(
+            F.sum(change) / F.lit((1 - damping) / n), F.max(change / F.col("total_w")) * F.max(F.col("total_w") / F.col("rank"))
+        ).first()
+        if damping / (1 - damping) * min(by_sum, by_weight) <= tol:
             break
     else:
         raise RuntimeError(f"PageRank did not converge in {max_rounds} steps")

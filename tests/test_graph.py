@@ -84,3 +84,20 @@ def test_unfinished_graph_loops_raise(spark):
         connected_components(edges.select("a", "b"), max_rounds=1)
     with pytest.raises(RuntimeError):
         pagerank(edges, tol=1e-12, max_rounds=10)
+
+
+def test_pagerank_stops_when_ranks_are_near_enough(spark):
+    import random
+
+    from feedhouse.operators.graph import pagerank
+
+    # A made-up random graph: after ten steps no rank is off by a thousandth, though the sum of all changes doesn't show it.
+    draw, n, w = random.Random(5), 300, np.zeros((300, 300))
+    for i in range(n):
+        for j in (draw.randrange(n) for _ in range(6)):
+            if i != j:
+                w[i, j] = w[j, i] = 1 + (i * j) % 5
+    edges = [(i, j, int(w[i, j])) for i in range(n) for j in range(i + 1, n) if w[i, j]]
+    got = {r.subreddit_id: r.rank for r in pagerank(spark.createDataFrame(edges, "a long, b long, w long"), tol=1e-3, max_rounds=10).collect()}
+    want = np.linalg.solve(np.eye(n) - 0.85 * w / w.sum(axis=0), np.full(n, 0.15 / n))
+    assert all(abs(got[i] - want[i]) <= 1e-3 * want[i] for i in range(n))
