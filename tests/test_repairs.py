@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from feedhouse.operators.ordered import running_total
 from feedhouse.operators.staging import conform_posts, distinct_rows
 from feedhouse.plans.loads import legacy_post_rows, load_post_fact_compat
 from feedhouse.plans.repairs import REMOVED, drop_repeated_facts
-from feedhouse.schemas import POST_FACT_COLUMNS
+from feedhouse.schemas import POST_FACT_COLUMNS, POST_FACT_SCHEMA
 from feedhouse.sources.tables import read_table
 from feedhouse.sources.warehouse import StoredWarehouse
 
@@ -60,3 +61,21 @@ def test_facts_without_landed_posts_stay(spark, tiny, scratch):
     facts = read_table(spark, tiny, "post_fact")
     wh.replace("post_fact", facts.unionByName(facts.withColumn("seq_id", F.col("seq_id") + 1_000_000)))
     assert drop_repeated_facts(wh, facts.where("false")).count() == 2 * facts.count()
+
+
+def test_copies_under_one_key_and_what_is_shuffled(spark, scratch, capfd):
+    # Made-up facts: five copies of one row under the same key, two of which have landed, and null apart from "".
+    wh = StoredWarehouse(spark, scratch)
+    blank = {c: F.lit(None).cast(f.dataType) for f in POST_FACT_SCHEMA for c in [f.name]}
+    facts = spark.createDataFrame([("a", 1)] * 5 + [("", 2), (None, 3), (None, 4)], "author string, seq_id long")
+    facts = facts.withColumns({c: v for c, v in blank.items() if c not in facts.columns}).select(*POST_FACT_COLUMNS)
+    wh.replace("post_fact", facts)
+    posts = facts.where("seq_id = 1").limit(2).unionByName(facts.where("seq_id = 3"))
+    left = Counter((r["author"], r["seq_id"]) for r in drop_repeated_facts(wh, posts).collect())
+    assert left == {("a", 1): 2, ("", 2): 1, (None, 3): 1}
+    assert wh.table(REMOVED).count() == 4
+    capfd.readouterr()
+    keyed = spark.range(9).select(F.struct("id").alias("file"), "id", F.lit(1).alias("one"))
+    with_join = keyed.hint("merge")
+    running_total(with_join, [], ["id"], "file", "one", "place").explain()
+    assert "coalesce(file" not in capfd.readouterr().out
