@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from feedhouse.sources.increments import HeaderError, day_glob, read_written_increments, scan_increments, write_increments
+from feedhouse.sources.increments import HeaderError, day_glob, read_written_increments, scan_increments, write_csv_files, write_increments
 from feedhouse.schemas import POST_LANDING_COLUMNS
 
 # Made-up post rows with awkward text, built for this test.
@@ -151,3 +151,28 @@ def test_day_is_found_in_one_listing(spark, scratch):
     assert len(globs) == 1
     found = {r["file_name"] for r in scan_increments(spark, globs, "post").collect()}
     assert found == {"comments_2021_10_10-01_00_00_AM.csv", "new_submission_2021_10_10-01_00_00_AM.csv"}
+
+
+def test_many_files_share_their_tasks(spark, scratch):
+    # Made-up increments of a row each, one with a name that needs a folder of its own.
+    name = F.when(F.col("id") == 7, "comments_a%41 b.csv").otherwise(F.format_string("comments_%03d.csv", "id"))
+    data = spark.range(150).select(name.alias("file_name"), F.lit("0").alias("_c0"), *(F.col("id").cast("string").alias(c) for c in POST_LANDING_COLUMNS))
+    write_csv_files(data, f"{scratch}/inc", POST_LANDING_COLUMNS, flat=True)
+    os.makedirs(f"{scratch}/inc/old")
+    for other in ("old/comments_1.csv", "new_submission_1.csv"):
+        write_flat(f"{scratch}/inc/{other}", "no header", [])
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("many files", "scan")
+    try:
+        found = scan_increments(spark, [f"{scratch}/inc"], "post", names=r"comments_[^/]*\.csv")
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, data.collect()))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = {stage for job in tracker.getJobIdsForGroup("many files") for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages if tracker.getStageInfo(stage)) < 50
+
+
+def test_columns_beyond_many_others_are_found(spark, scratch):
+    # Made-up header whose only known column comes after 200 others, some without a name.
+    write_flat(f"{scratch}/comments_1.csv", ",".join(["_c0", *(f"extra_{i}" if i % 3 else "" for i in range(200)), "author"]), ["5" + "," * 201 + "ann"])
+    assert [(r["_c0"], r["author"]) for r in scan_increments(spark, [f"{scratch}/*.csv"], "post").collect()] == [("5", "ann")]
